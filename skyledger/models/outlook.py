@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.errors import NotEnoughHistoryError
 from skyledger.functions.numbers import round_half_even
 from skyledger.models.linear import fit_linear_models, prediction_per_model
-from skyledger.models.preparation import MODEL_NUMBER, encode_features, measure_features
+from skyledger.models.preparation import MODEL_NUMBER, encode_features, measure_features_per_model
 from skyledger.operators.features import trainable_rows, unlabelled_rows
 from skyledger.schemas import TARGET
 
@@ -18,26 +18,21 @@ def forecast_days_ahead(features: DataFrame, days: int = OUTLOOK_DAYS) -> DataFr
 
     There is one ridge model per horizon, fitted on every row whose city has a row exactly that
     many calendar days later. Feeding a one-day model its own output would compound its errors and
-    need forecasts of humidity, wind and rain as well. All horizons are fitted in one pass.
+    need forecasts of humidity, wind and rain as well. The horizons share their passes.
     """
     horizons = list(range(1, days + 1))
     by_day = Window.partitionBy("city").orderBy(F.unix_date("date"))
     outcomes = F.array(*(F.max("avg_temp_c").over(by_day.rangeBetween(n, n)) for n in horizons))
     encoded = encode_features(features.withColumn("outcomes", outcomes), carry=["outcomes"])
-    if not encoded.cities.spare:
-        raise NotEnoughHistoryError("no row has a target; some city needs at least two days")
 
-    labelled = trainable_rows(encoded.rows)
-    each_horizon = F.explode(F.lit(horizons))
-    pairs = labelled.withColumn(MODEL_NUMBER, each_horizon).withColumn(
-        TARGET, F.element_at("outcomes", F.col(MODEL_NUMBER))
-    )
-    measured = measure_features(labelled, encoded.names)
-    fits = fit_linear_models(trainable_rows(pairs), dict.fromkeys(horizons, measured))
-    if unfitted := [n for n in horizons if n not in fits]:
-        raise NotEnoughHistoryError(f"no city has two rows that are {unfitted[0]} days apart")
+    horizon, each_horizon = F.col(MODEL_NUMBER), F.explode(F.lit(horizons))
+    examples = encoded.rows.withColumn(MODEL_NUMBER, each_horizon)
+    train = trainable_rows(examples.withColumn(TARGET, F.element_at("outcomes", horizon)))
+    measured = measure_features_per_model(train, encoded.names)
+    if unseen := [n for n in horizons if n not in measured]:
+        raise NotEnoughHistoryError(f"no city has two rows that are {unseen[0]} days apart")
+    fits = fit_linear_models(train, measured)
 
-    horizon = F.col(MODEL_NUMBER)
     return (
         unlabelled_rows(encoded.rows)
         .withColumn(MODEL_NUMBER, each_horizon)

@@ -9,7 +9,7 @@ from skyledger import schemas
 from skyledger.errors import MissingInputError
 from skyledger.functions.batch_names import batch_name, batch_number
 from skyledger.functions.times import iso_text
-from skyledger.runtime import unique_id
+from skyledger.runtime import small_frame, unique_id
 from skyledger.sources.location import Location
 from skyledger.sources.tables import Load, counted
 
@@ -35,7 +35,7 @@ class LandingFolder:
         """The files now in the folder. One is opened only if a query needs its content."""
         return self._scan(self._spark.read)
 
-    def stream(self, max_bytes_per_batch: str = "64g") -> DataFrame:
+    def stream(self, max_bytes_per_batch: int = 2**40) -> DataFrame:
         """The files as a stream, each delivered once."""
         return self._scan(self._spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch))
 
@@ -46,6 +46,10 @@ class LandingFolder:
         hidden = self.location / f"_arriving-{unique_id()}"
         writer = records.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
         writer.json(hidden.path, compression="none", encoding="UTF-8", ignoreNullFields=False)
+        if not row_count():
+            # An empty batch needs a blank line, or it would look as if it had not landed yet.
+            blank_line = small_frame(self._spark, [("",)], "line string")
+            blank_line.write.mode("append").text(hidden.path, compression="none")
         hidden.publish_as(target)
         reader = self._spark.read.schema(schemas.OBSERVATION).option("timeZone", "UTC")
         return Load(reader.json(target.path, mode="FAILFAST"), row_count())
