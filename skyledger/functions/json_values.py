@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 
 def with_parsed_json(rows: DataFrame, text: str, parsed: str, shape: str = "variant") -> DataFrame:
-    """Add column `parsed`: `text` read as `shape`, or null unless it is one complete JSON value."""
+    """Add column `parsed`: `text` read as `shape`, or null unless it is one whole such value."""
     # The text is parsed as the first of two array elements, which exposes trailing junk.
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(",[]]"))
-    pair = F.from_json(wrapped, f"array<{shape}>", {"allowSingleQuotes": "false"})
+    wrapped = F.concat(F.lit('{"pair":['), F.col(text), F.lit(",[]]}"))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+    attempt = F.from_json(wrapped, f"pair array<{shape}>, corrupt string", options)
     # Filters cannot move below a generator, so later conditions do not parse the text again.
-    once = rows.withColumn(parsed, F.explode(F.array(pair)))
-    return once.withColumn(parsed, F.when(F.size(parsed) == 2, F.get(parsed, 0)))
+    once = rows.withColumn(parsed, F.explode(F.array(attempt)))
+    pair, corrupt = F.col(parsed)["pair"], F.col(parsed)["corrupt"]
+    return once.withColumn(parsed, F.when(corrupt.isNull() & (F.size(pair) == 2), F.get(pair, 0)))
 
 
 def member(value: Column, path: str) -> Column:

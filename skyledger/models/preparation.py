@@ -73,7 +73,7 @@ class CityCodes:
     @classmethod
     def fit(cls, labelled: DataFrame) -> CityCodes:
         cities = labelled.select("city").distinct()
-        table = materialize(number_rows(cities, CITY_CODE, "city", start=0))
+        table = number_rows(cities, CITY_CODE, "city", start=0)
         return cls(table, table.count())
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -88,6 +88,11 @@ class Feature:
     mean: float
     deviation: float
 
+    def __post_init__(self) -> None:
+        """Check that no missing value can remain: every gap takes the mean, so that must be real."""
+        if not math.isfinite(self.mean + self.deviation):
+            raise InputError(f"{self.name} has no finite mean, so its gaps cannot be filled")
+
     @property
     def scale(self) -> float:
         return self.deviation or 1.0
@@ -185,7 +190,5 @@ def measure_features_per_model(
     )
     features: dict[int, tuple[Feature, ...]] = {}
     for number, place, mean, deviation in sorted(measures.collect()):
-        if not math.isfinite(mean + deviation):
-            raise InputError(f"{names[place]} has no finite mean, so its gaps cannot be filled")
         features[number] = (*features.get(number, ()), Feature(names[place], mean, deviation))
     return features

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from skyledger import schemas
 from skyledger.functions.numbers import finite
@@ -19,12 +18,10 @@ PLAUSIBLE_HUMIDITY_PCT = (0, 100)
 # Which reading of an hour is kept: the first fetched, then the first loaded, then the first landed.
 PRECEDENCE = ("crawled_at", "ingested_at", "source_seq", "source_file", "source_position")
 
-_NUMBERS = [field.name for field in schemas.RECORD if field.dataType == DoubleType()]
-
 
 def cast_observations(records: DataFrame) -> DataFrame:
     """Give raw values their clean types. One that cannot be read or does not fit becomes null."""
-    typed = {name: finite(F.col(name).try_cast("double")) for name in _NUMBERS}
+    typed = {name: finite(F.col(name).try_cast("double")) for name in schemas.RECORD_NUMBERS}
     for name in schemas.WHOLE_NUMBER_MEASURES:
         typed[name] = typed[name].try_cast("int")
     return records.withColumns({**typed, "crawled_at": parse_iso_time(F.col("crawled_at"))})

@@ -47,6 +47,16 @@ def daily_summary(readings: DataFrame) -> DataFrame:
     )
 
 
+def summarise_touched_days(readings: DataFrame, touching: DataFrame) -> DataFrame:
+    """`daily_summary` of just the city days that occur in `touching`.
+
+    Both sides are aggregated before they are joined, so a heavily polled city stays spread out.
+    """
+    touched = touching.select(*schemas.DAY_KEY).distinct()
+    summaries = daily_summary(readings).join(touched, touched.columns, "left_semi")
+    return summaries.select(*schemas.DAILY.names)
+
+
 def as_versions(days: DataFrame, is_fresh: bool) -> DataFrame:
     """Mark daily rows as fresh or stored, for `keep_fullest_daily`."""
     return days.withColumn("is_fresh", F.lit(is_fresh))

@@ -30,7 +30,9 @@ def latest_per_city(rows: DataFrame, time: str = "crawled_at") -> DataFrame:
 
 def unseen_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that an insert-only merge adds: those whose key is not stored."""
-    return incoming.join(stored.select(*keys), list(keys), "left_anti").select(*incoming.columns)
+    # Spark cannot split this side of an anti join, so a key that repeats is reduced beforehand.
+    known = stored.select(*keys).distinct()
+    return incoming.join(known, list(keys), "left_anti").select(*incoming.columns)
 
 
 def replace_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from skyledger.functions.batch_names import batch_number
 from skyledger.functions.numbers import finite
 from skyledger.functions.times import parse_iso_time, period_start, utc_date
-from skyledger.operators.batches import ExtraColumn, latest_batch_name, parse_batches
+from skyledger.operators.batches import (
+    ExtraColumn,
+    latest_batch_name,
+    loaded_batch_names,
+    parse_batches,
+)
 from skyledger.operators.cleaning import incomplete_reason, time_parts
 from skyledger.operators.features import city_series
 from skyledger.operators.ranking import rank_rows
@@ -49,17 +54,17 @@ def fetch_round_report(responses: DataFrame, stations: DataFrame) -> DataFrame:
 
 def landing_file_audit(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per name in the landing folder: ignored, loaded, broken or waiting, and if it is the newest."""
-    loaded = bronze.select(F.col("source_file").alias("file_name"), F.lit(True).alias("is_loaded"))
+    loaded = loaded_batch_names(bronze).withColumn("is_loaded", F.lit(True))
     settled = F.when(F.col("source_seq").isNull(), "ignored").when(F.col("is_loaded"), "loaded")
     listed = (
-        files.join(loaded.distinct(), "file_name", "left")
+        files.join(loaded, "file_name", "left")
         .withColumn("source_seq", batch_number("file_name"))
         .withColumn("settled", settled)
         .withColumn("content", F.when(F.col("settled").isNull(), F.col("content")))
     )
     batches = (
         parse_batches(listed)
-        .withColumn("records", F.array_size("records"))
+        .withColumn("records", F.array_size("members"))
         .groupBy("file_name", "source_seq", "settled")
         .agg(F.every(F.col("records").isNotNull()).alias("is_whole"), F.sum("records").alias("size"))
     )

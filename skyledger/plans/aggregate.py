@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.errors import MissingInputError
 from skyledger.operators.cleaning import clean_readings
-from skyledger.operators.daily import accumulate_daily, city_stats, daily_summary, revise_days
+from skyledger.operators.daily import (
+    accumulate_daily,
+    city_stats,
+    daily_summary,
+    revise_days,
+    summarise_touched_days,
+)
 from skyledger.operators.dashboard import filter_cities
 from skyledger.operators.features import affected_feature_rows, build_features
 from skyledger.operators.merging import latest_per_city, replace_rows, unseen_rows
@@ -95,8 +101,7 @@ def update_touched_days(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     cleaned = clean_readings(records)
     stored = warehouse.silver.rows_near(cleaned)
     new = materialize(unseen_rows(stored, cleaned, schemas.READING_KEY))
-    touched = new.select(*schemas.DAY_KEY).distinct()
-    fresh = daily_summary(stored.join(touched, touched.columns, "left_semi").unionByName(new))
+    fresh = summarise_touched_days(stored.unionByName(new), new)
     revised = materialize(revise_days(warehouse.daily.rows_near(new), fresh))
     # The history goes first: a run that stops in between finds the same readings new next time.
     warehouse.daily.merge(revised.drop("outcome"), _replace_days)

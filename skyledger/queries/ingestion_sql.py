@@ -1,15 +1,13 @@
 """DuckDB statements of what the ingestion queries return, leaving out the time of the load."""
 
-from pyspark.sql.types import DoubleType
-
 from skyledger import schemas
 from skyledger.queries.collection_sql import json_number
 
 _RECORD_FIELDS = ", ".join(
-    f"{json_number('record', field.name)} AS {field.name}"
-    if field.dataType == DoubleType()
-    else f"json_extract_string(record, '$.{field.name}') AS {field.name}"
-    for field in schemas.RECORD
+    f"{json_number('record', name)} AS {name}"
+    if name in schemas.RECORD_NUMBERS
+    else f"json_extract_string(record, '$.{name}') AS {name}"
+    for name in schemas.RECORD.names
 )
 
 LANDED_FILES = r"""

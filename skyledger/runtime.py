@@ -54,6 +54,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of `rows` is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def partitions_for(spark: SparkSession, row_count: int, min_rows_per_task: int) -> int:
     """How many partitions suit an algorithm that passes over `row_count` rows many times.
 
@@ -64,6 +70,11 @@ def partitions_for(spark: SparkSession, row_count: int, min_rows_per_task: int)
     return max(2, worthwhile, math.ceil(row_count / _MAX_ROWS_PER_CACHED_TASK))
 
 
+def fits_at_once(spark: SparkSession, partitions: int) -> int:
+    """How many fits over `partitions` keep all cores busy. Each caches its own copy of the rows."""
+    return max(1, 2 * spark.sparkContext.defaultParallelism // partitions)
+
+
 def pin_partitions(rows: DataFrame, partitions: int) -> DataFrame:
     """Deal `rows` into even partitions whose content and order outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -80,12 +91,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once and return their results in order.
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Any], limit: int | None = None
+) -> list[Any]:
+    """Submit independent Spark actions, all or `limit` at a time; return their results in order.
 
     Every action has ended by the time a failure is raised, so a retry never races a straggler.
     """
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(limit or max(1, len(actions))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -70,6 +70,8 @@ RECORD = StructType(
     + _fields(StringType(), "sunrise", "sunset", "crawled_at")
 )
 
+RECORD_NUMBERS = tuple(field.name for field in RECORD if field.dataType == DoubleType())
+
 OBSERVATION = StructType(_retyped(RECORD, {"crawled_at": TimestampType()}))
 
 BRONZE = StructType(

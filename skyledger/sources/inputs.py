@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.errors import MissingInputError
+from skyledger.sources.location import Location
+
+# Below this size a Parquet table is often a single row group, which only one task can read.
+_SMALL_TABLE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -28,17 +33,17 @@ class Inputs:
     @property
     def api_responses(self) -> DataFrame:
         """The provider's answers to the collectors, as received."""
-        return self._scan("api_responses", schemas.RESPONSE)
+        return self._scan_json_texts("api_responses", schemas.RESPONSE)
 
     @property
     def live_responses(self) -> DataFrame:
         """The provider's answers to the live view, as received."""
-        return self._scan("live_responses", schemas.RESPONSE)
+        return self._scan_json_texts("live_responses", schemas.RESPONSE)
 
     @property
     def landing_files(self) -> DataFrame:
         """A landing folder archived as one row per file."""
-        return self._scan("landing_files", schemas.LANDED_FILE)
+        return self._scan_json_texts("landing_files", schemas.LANDED_FILE)
 
     @property
     def bronze_readings(self) -> DataFrame:
@@ -61,4 +66,17 @@ class Inputs:
         return self._scan("daily_pending", schemas.DAILY)
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+        location = self._location(name)
+        if not location.exists():
+            raise MissingInputError(f"input table {location} does not exist")
+        return self.spark.read.schema(schema).parquet(location.path)
+
+    def _scan_json_texts(self, name: str, schema: StructType) -> DataFrame:
+        """JSON compresses so well that a table too small to split can be minutes of parsing."""
+        rows = self._scan(name, schema)
+        if self._location(name).size() < _SMALL_TABLE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return rows
+
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, self.data_dir) / f"{name}.parquet"

@@ -40,6 +40,10 @@ class Location:
         """Whether a Spark write into this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it is absent."""
         if not self.exists():

@@ -183,9 +183,12 @@ class LogTable:
             if self.schema is None:
                 raise MissingInputError(f"table {self.location} has not been written yet")
             return small_frame(self._spark, [], self.schema)
-        if all_columns or self.schema is None:
-            return self._spark.read.parquet(*loads, mergeSchema=True)
-        return self._spark.read.schema(self.schema).parquet(*loads)
+        schema = self.schema
+        if all_columns or schema is None:
+            # The files of a load share their columns, so only the first of each is opened.
+            first_files = self._spark.read.option("pathGlobFilter", "part-00000*")
+            schema = first_files.parquet(*loads, mergeSchema=True).schema
+        return self._spark.read.schema(schema).parquet(*loads)
 
     def _committed_loads(self) -> list[str]:
         folders = (self.location / name for name in self.location.child_names())
