@@ -71,6 +71,11 @@ def _show(warehouse: Warehouse, options: argparse.Namespace) -> None:
     VIEWS[options.view](warehouse).show(options.rows, truncate=40)
 
 
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    warehouse.register_views()
+    warehouse.spark.sql(options.statement).show(options.rows, truncate=40)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -86,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild", _rebuild, "load every waiting batch into the raw, clean and daily tables")
     train = add("train", _train, "train a suite of models on the stored features")
     show = add("show", _show, "print a dashboard view")
+    sql = add("sql", _sql, "run Spark SQL over the stored tables")
 
     whole.add_argument("--data", required=True, help="folder with the responses and stations")
     whole.add_argument("--wmo-codes", action="store_true", help="use the built-in code dictionary")
@@ -94,5 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (whole, train):
         subparser.add_argument("--suite", choices=SUITES, default=SUITE_A.name)
     show.add_argument("view", choices=VIEWS)
-    show.add_argument("--rows", type=int, default=20)
+    sql.add_argument("statement")
+    for subparser in (show, sql):
+        subparser.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser

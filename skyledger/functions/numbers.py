@@ -47,6 +47,11 @@ def mean_half_even(column: str, places: int) -> Column:
     return F.rint(_mean_in_last_places(column, places)) / 10.0**places + 0.0
 
 
+def root_mean_square(value: Column) -> Column:
+    """Aggregate: the typical size of a value, such as a prediction's error."""
+    return F.sqrt(F.avg(value * value))
+
+
 def _sum_of_millionths(column: str) -> Column:
     return F.sum(F.rint(F.col(column) * _MILLION))
 

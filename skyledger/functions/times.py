@@ -5,11 +5,12 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_HOUR = 3_600_000_000
+
 _ISO_TIME = (
     r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_MICROS_PER_HOUR = 3_600_000_000
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -44,7 +45,7 @@ def iso_text(instant: Column | str) -> Column:
 def period_start(instant: Column | str, hours: int, first_hour: int) -> Column:
     """The start of the period holding `instant`, for periods of `hours` from `first_hour` UTC."""
     micros = F.unix_micros(instant)
-    elapsed = F.pmod(micros - first_hour * _MICROS_PER_HOUR, F.lit(hours * _MICROS_PER_HOUR))
+    elapsed = F.pmod(micros - first_hour * MICROS_PER_HOUR, F.lit(hours * MICROS_PER_HOUR))
     return F.timestamp_micros(micros - elapsed)
 
 

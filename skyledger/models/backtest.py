@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.errors import NotEnoughHistoryError
 from skyledger.functions.bands import band
+from skyledger.functions.numbers import root_mean_square
 from skyledger.models.linear import fit_linear_models, prediction_per_model
 from skyledger.models.preparation import MODEL_NUMBER, encode_features, measure_features_per_model
 from skyledger.models.splits import rows_through_date
@@ -45,7 +46,7 @@ def ridge_backtest(features: DataFrame, folds: int = FOLDS) -> DataFrame:
         F.count("*").alias("test_rows"),
         F.min("date").alias("test_start"),
         F.max("date").alias("test_end"),
-        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse_test"),
+        root_mean_square(F.col("error")).alias("rmse_test"),
         F.avg(F.abs("error")).alias("mae_test"),
     )
 

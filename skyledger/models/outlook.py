@@ -1,12 +1,23 @@
-"""Forecasts further ahead than tomorrow."""
+"""Forecasts further ahead than tomorrow.
 
-from pyspark.sql import DataFrame, Window
+There is one ridge model per horizon, fitted on the rows whose city has a row exactly that many
+calendar days later. Feeding a one-day model its own output would compound its errors and need
+forecasts of humidity, wind and rain as well. The horizons share their passes over the data.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.errors import NotEnoughHistoryError
-from skyledger.functions.numbers import round_half_even
+from skyledger.functions.numbers import root_mean_square, round_half_even
 from skyledger.models.linear import fit_linear_models, prediction_per_model
-from skyledger.models.preparation import MODEL_NUMBER, encode_features, measure_features_per_model
+from skyledger.models.preparation import (
+    MODEL_NUMBER,
+    EncodedFeatures,
+    encode_features,
+    measure_features_per_model,
+)
+from skyledger.models.splits import split_by_row_quantile
 from skyledger.operators.features import trainable_rows, unlabelled_rows
 from skyledger.schemas import TARGET
 
@@ -14,35 +25,56 @@ OUTLOOK_DAYS = 7
 
 
 def forecast_days_ahead(features: DataFrame, days: int = OUTLOOK_DAYS) -> DataFrame:
-    """Each city's mean temperature on each of the `days` dates after its newest row.
+    """Each city's mean temperature on each of the `days` dates after its newest row."""
+    encoded = _encode_with_outcomes(features, days)
+    prediction = _fit(trainable_rows(_per_horizon(encoded.rows)), encoded, days)
+    return _per_horizon(unlabelled_rows(encoded.rows)).select(
+        "city",
+        "country",
+        "date",
+        "avg_temp_c",
+        F.col(MODEL_NUMBER).alias("days_ahead"),
+        "forecast_date",
+        round_half_even(prediction, 2).alias("forecast_temp_c"),
+    )
+
 
-    There is one ridge model per horizon, fitted on every row whose city has a row exactly that
-    many calendar days later. Feeding a one-day model its own output would compound its errors and
-    need forecasts of humidity, wind and rain as well. The horizons share their passes.
+def outlook_skill(features: DataFrame, days: int = OUTLOOK_DAYS) -> DataFrame:
+    """Per horizon, the error on held-out days next to that of expecting no change.
+
+    These models learn only from outcomes that were known on the split date.
     """
-    horizons = list(range(1, days + 1))
+    encoded = _encode_with_outcomes(features, days)
+    cut = split_by_row_quantile(trainable_rows(encoded.rows)).date
+    examples = trainable_rows(_per_horizon(encoded.rows))
+    prediction = _fit(examples.where(F.col("forecast_date") <= cut), encoded, days)
+    held_out = examples.where(F.col("date") > cut).withColumn("error", prediction - F.col(TARGET))
+    return held_out.groupBy(F.col(MODEL_NUMBER).alias("days_ahead")).agg(
+        F.count("*").alias("test_rows"),
+        root_mean_square(F.col("error")).alias("rmse_test"),
+        F.avg(F.abs("error")).alias("mae_test"),
+        root_mean_square(F.col("avg_temp_c") - F.col(TARGET)).alias("rmse_no_change"),
+    )
+
+
+def _encode_with_outcomes(features: DataFrame, days: int) -> EncodedFeatures:
+    """Encode the features, each row with the `outcomes` of the following calendar days."""
     by_day = Window.partitionBy("city").orderBy(F.unix_date("date"))
-    outcomes = F.array(*(F.max("avg_temp_c").over(by_day.rangeBetween(n, n)) for n in horizons))
-    encoded = encode_features(features.withColumn("outcomes", outcomes), carry=["outcomes"])
+    later = (F.max("avg_temp_c").over(by_day.rangeBetween(n, n)) for n in range(1, days + 1))
+    return encode_features(features.withColumn("outcomes", F.array(*later)), carry=["outcomes"])
+
+
+def _per_horizon(rows: DataFrame) -> DataFrame:
+    """Each row once per horizon, with that day's outcome, if it is known, as the target."""
+    outcomes = rows.drop(TARGET).select("*", F.posexplode("outcomes").alias("place", TARGET))
+    horizon = F.col("place") + 1
+    forecast_date = F.date_add("date", horizon)
+    return outcomes.withColumns({MODEL_NUMBER: horizon, "forecast_date": forecast_date})
 
-    horizon, each_horizon = F.col(MODEL_NUMBER), F.explode(F.lit(horizons))
-    examples = encoded.rows.withColumn(MODEL_NUMBER, each_horizon)
-    train = trainable_rows(examples.withColumn(TARGET, F.element_at("outcomes", horizon)))
+
+def _fit(train: DataFrame, encoded: EncodedFeatures, days: int) -> Column:
+    """Fit every horizon and return the expression that predicts a row by its own."""
     measured = measure_features_per_model(train, encoded.names)
-    if unseen := [n for n in horizons if n not in measured]:
-        raise NotEnoughHistoryError(f"no city has two rows that are {unseen[0]} days apart")
-    fits = fit_linear_models(train, measured)
-
-    return (
-        unlabelled_rows(encoded.rows)
-        .withColumn(MODEL_NUMBER, each_horizon)
-        .select(
-            "city",
-            "country",
-            "date",
-            "avg_temp_c",
-            horizon.alias("days_ahead"),
-            F.date_add("date", horizon).alias("forecast_date"),
-            round_half_even(prediction_per_model(fits), 2).alias("forecast_temp_c"),
-        )
-    )
+    if unseen := [n for n in range(1, days + 1) if n not in measured]:
+        raise NotEnoughHistoryError(f"no city has two training days that are {unseen[0]} apart")
+    return prediction_per_model(fit_linear_models(train, measured))

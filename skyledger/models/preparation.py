@@ -89,7 +89,7 @@ class Feature:
     deviation: float
 
     def __post_init__(self) -> None:
-        """Check that no missing value can remain: every gap takes the mean, so that must be real."""
+        """Check that no missing value can remain: gaps take the mean, so that must be finite."""
         if not math.isfinite(self.mean + self.deviation):
             raise InputError(f"{self.name} has no finite mean, so its gaps cannot be filled")
 

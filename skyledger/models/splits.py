@@ -1,4 +1,4 @@
-"""Splitting labelled days by time, so that models are tested on days later than they were fitted on."""
+"""Splitting labelled days by time, so that a model is tested on days after those it saw."""
 
 import datetime as dt
 import math

@@ -86,7 +86,9 @@ def revise_days(history: DataFrame, fresh: DataFrame) -> DataFrame:
     rivals = history.join(fresh.select(*key), key, "left_semi")
     was_stored = rivals.select(*key, F.lit(True).alias("was_stored"))
     outcome = (
-        F.when(~F.col("is_fresh"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
+        F.when(~F.col("is_fresh"), "kept")
+        .when(F.col("was_stored"), "replaced")
+        .otherwise("inserted")
     )
     winners = accumulate_daily(rivals, fresh).join(was_stored, key, "left")
     return winners.select(*schemas.DAILY.names, outcome.alias("outcome"))

@@ -109,7 +109,7 @@ def live_selected_cities(
     codes: DataFrame,
     cities: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The newest usable live reading of the chosen cities; by default of the first nine stations."""
+    """The newest usable live reading of the chosen cities; by default the first nine stations."""
     if cities is None:
         cities = [row.city for row in stations.orderBy("station_no").take(LIVE_CITIES)]
     snapshots = live_snapshots(

@@ -92,7 +92,7 @@ def next_day_target(daily: DataFrame) -> DataFrame:
 
 
 def build_features(daily: DataFrame) -> DataFrame:
-    """The feature table: the daily columns, then calendar, lag, rolling, index and target columns."""
+    """The feature table: the daily columns, then calendar, lag, rolling, index and target."""
     # The windows come first so that only the daily columns go through their shuffle.
     windowed = next_day_target(rolling_features(lag_features(daily)))
     dated = cyclical_features(calendar_features(windowed))

@@ -9,8 +9,10 @@ from skyledger.runtime import is_broadcastable
 KEY_SHARES = 10_000
 
 
-def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join to a table with one row per `key`, in which no task gets a whole busy key.
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a table with one row per `key`; no task gets all of a busy key.
 
     A dimension below the session's broadcast threshold is broadcast. Otherwise each busy key is
     split in proportion to its rows. Spark's own skew handling is not enough here, since it is off

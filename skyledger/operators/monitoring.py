@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.batch_names import batch_number
 from skyledger.functions.numbers import finite
-from skyledger.functions.times import parse_iso_time, period_start, utc_date
+from skyledger.functions.times import MICROS_PER_HOUR, parse_iso_time, period_start, utc_date
 from skyledger.operators.batches import (
     ExtraColumn,
     latest_batch_name,
@@ -52,8 +52,24 @@ def fetch_round_report(responses: DataFrame, stations: DataFrame) -> DataFrame:
     return report.withColumn("cities_missed", station_count - F.col("cities_saved"))
 
 
+def silent_stations(readings: DataFrame, stations: DataFrame, hours: int = 24) -> DataFrame:
+    """The stations without a clean reading in the `hours` up to the newest reading of any city.
+
+    `last_reading_at` and `missed_fetches` are null for a station that has never reported.
+    """
+    last_seen = readings.groupBy("city").agg(F.max("crawled_at").alias("last_reading_at"))
+    newest = last_seen.agg(F.max("last_reading_at")).scalar()
+    silent_hours = (F.unix_micros(newest) - F.unix_micros("last_reading_at")) / MICROS_PER_HOUR
+    return (
+        stations.select("city", "country", "station_no")
+        .join(last_seen, "city", "left")
+        .where(F.col("last_reading_at").isNull() | (silent_hours > hours))
+        .withColumn("missed_fetches", F.floor(silent_hours / FETCH_INTERVAL_HOURS))
+    )
+
+
 def landing_file_audit(files: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Per name in the landing folder: ignored, loaded, broken or waiting, and if it is the newest."""
+    """Per name in the landing folder: ignored, loaded, broken or waiting, and if it is newest."""
     loaded = loaded_batch_names(bronze).withColumn("is_loaded", F.lit(True))
     settled = F.when(F.col("source_seq").isNull(), "ignored").when(F.col("is_loaded"), "loaded")
     listed = (
@@ -66,7 +82,10 @@ def landing_file_audit(files: DataFrame, bronze: DataFrame) -> DataFrame:
         parse_batches(listed)
         .withColumn("records", F.array_size("members"))
         .groupBy("file_name", "source_seq", "settled")
-        .agg(F.every(F.col("records").isNotNull()).alias("is_whole"), F.sum("records").alias("size"))
+        .agg(
+            F.every(F.col("records").isNotNull()).alias("is_whole"),
+            F.sum("records").alias("size"),
+        )
     )
     unsettled = F.when(F.col("is_whole"), "waiting").otherwise("broken")
     return batches.select(

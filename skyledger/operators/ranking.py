@@ -36,7 +36,8 @@ def _with_weight_before(
     rows: DataFrame, name: str, order: tuple[Column | str, ...], weight: Column, start: int
 ) -> DataFrame:
     # Range bounds are drawn at random, so the ranges are stored before they are read twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     # One total per shuffle partition.
     totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
     sizes = (totals.get(index, 0) for index in range(max(totals, default=0)))

@@ -45,7 +45,8 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the incomplete raw records, and return why and from which file each one is."""
     records = Inputs(spark, data_dir).bronze_readings
     rejects = clean.quarantine_incomplete(records, Warehouse.scratch(spark))
-    return rejects.select("city", "crawled_at", "ingested_at", "source_file", "source_seq", "reason")
+    shown = ("city", "crawled_at", "ingested_at", "source_file", "source_seq", "reason")
+    return rejects.select(*shown)
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:

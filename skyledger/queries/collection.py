@@ -31,6 +31,12 @@ def fetch_round_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.fetch_round_report(data.api_responses, data.stations)
 
 
+def silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that have not reported for a day or more, whose current conditions are stale."""
+    data = Inputs(spark, data_dir)
+    return monitoring.silent_stations(data.silver_readings, data.stations)
+
+
 def live_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the live view's answers to an empty snapshot history, and return that history."""
     data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

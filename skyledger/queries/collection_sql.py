@@ -73,6 +73,15 @@ FROM (SELECT DISTINCT * FROM ({SCREENED_RESPONSES}))
 GROUP BY round_start
 """
 
+SILENT_STATIONS = """
+SELECT city, country, station_no, last_reading_at, silence // 21600000000 AS missed_fetches
+FROM (SELECT *,
+             (SELECT max(crawled_at) FROM silver_readings WHERE city = s.city) AS last_reading_at,
+             (SELECT epoch_us(max(crawled_at)) FROM silver_readings) AS newest
+      FROM stations s), LATERAL (SELECT newest - epoch_us(last_reading_at) AS silence)
+WHERE silence IS NULL OR silence > 86400000000
+"""
+
 LIVE_SNAPSHOTS = f"""
 SELECT city, country AS flag, lat, lon,
        {_current("temperature_2m")} AS "temp",

@@ -13,7 +13,8 @@ FROM ({LATEST_READINGS})
 
 OVERVIEW_KPIS = f"""
 SELECT count(*) AS city_count,
-       last(city ORDER BY temperature_c, city) AS hottest_city, max(temperature_c) AS hottest_temp_c,
+       last(city ORDER BY temperature_c, city) AS hottest_city,
+       max(temperature_c) AS hottest_temp_c,
        first(city ORDER BY temperature_c, city) AS coldest_city,
        min(temperature_c) AS coldest_temp_c, avg(temperature_c) AS mean_temp_c
 FROM ({LATEST_READINGS})

@@ -60,7 +60,8 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the features as CSV for reporting tools, and return the export read back."""
     rows = features.build_features(Inputs(spark, data_dir).daily_history)
-    folder = Warehouse.scratch(spark).exports / "features"
+    warehouse = Warehouse.scratch(spark)
+    folder = warehouse.exports / warehouse.features.name
     export_csv(rows, folder)
     return read_csv_export(folder, rows.schema)
 

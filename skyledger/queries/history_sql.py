@@ -48,7 +48,9 @@ REPAIRED_HISTORY = history_with("SELECT * FROM daily_pending")
 
 TOUCHED_DAYS = f"""
 WITH merged AS ({MERGED_READINGS}),
-touched AS (SELECT DISTINCT city, date FROM merged ANTI JOIN silver_readings USING (city, crawled_at))
+touched AS (
+  SELECT DISTINCT city, date FROM merged ANTI JOIN silver_readings USING (city, crawled_at)
+)
 SELECT w.* EXCLUDE (is_fresh),
        CASE WHEN h.city IS NULL THEN 'inserted' WHEN is_fresh THEN 'replaced' ELSE 'kept' END
          AS outcome

@@ -37,7 +37,9 @@ ALL_RECORDS = f"SELECT * EXCLUDE (source_position, is_newest) FROM ({PLACED_RECO
 
 NEWEST_RECORDS = f"{ALL_RECORDS} WHERE is_newest"
 
-WAITING_RECORDS = f"{ALL_RECORDS} WHERE source_file NOT IN (SELECT source_file FROM bronze_readings)"
+WAITING_RECORDS = f"""
+{ALL_RECORDS} WHERE source_file NOT IN (SELECT source_file FROM bronze_readings)
+"""
 
 NEW_COLUMNS = f"""
 WITH elements AS ({LANDED_ELEMENTS}),

@@ -31,7 +31,8 @@ FROM cut
 """
 
 SPLIT_BY_ROWS = f"""
-SELECT city, date, split, target_next_temp, split_date, used_fallback FROM ({FEATURES_SPLIT_BY_ROWS})
+SELECT city, date, split, target_next_temp, split_date, used_fallback
+FROM ({FEATURES_SPLIT_BY_ROWS})
 """
 
 SPLIT_BY_DATES = f"""
@@ -58,8 +59,8 @@ _OVER_TRAIN = "FILTER (split = 'train') OVER ()"
 
 _STANDARDIZED = ", ".join(
     f"({name} - avg({name}) {_OVER_TRAIN}) / "
-    f"if(min({name}) {_OVER_TRAIN} = max({name}) {_OVER_TRAIN}, 1, stddev_pop({name}) {_OVER_TRAIN})"
-    f" AS {name}"
+    f"if(min({name}) {_OVER_TRAIN} = max({name}) {_OVER_TRAIN}, "
+    f"1, stddev_pop({name}) {_OVER_TRAIN}) AS {name}"
     for name in _NAMES
 )
 

@@ -64,6 +64,11 @@ def forecast_seven_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.forecast_days_ahead(build_features(Inputs(spark, data_dir).daily_history))
 
 
+def seven_day_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the seven-day forecast can be trusted: its held-out error for each day ahead."""
+    return outlook.outlook_skill(build_features(Inputs(spark, data_dir).daily_history))
+
+
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the features ranked by how much the random forest relies on them."""
     model = trees.random_forest(training_set(spark, data_dir, split_by_row_quantile))

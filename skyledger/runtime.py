@@ -55,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of `rows` is within the session's broadcast threshold."""
+    """Whether Spark's size estimate for `rows` is within the session's broadcast threshold."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

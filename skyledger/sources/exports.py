@@ -33,6 +33,7 @@ def export_csv(rows: DataFrame, folder: Location) -> int:
     if rows.isEmpty():
         log.warning("export %s skipped: the table is empty", folder.name)
         return 0
+    folder.claim()
     rows, row_count = counted(rows)
     rows.write.options(**CSV_DIALECT).csv(folder.path, mode="overwrite")
     log.info("export %s: %d rows", folder.name, row_count())

@@ -43,6 +43,7 @@ class LandingFolder:
         """Land observations as the newest batch, numbered by its UTC time, and read it back."""
         target = self.location / batch_name(self._next_number(now or dt.datetime.now(dt.UTC)))
         records, row_count = counted(observations.withColumn("crawled_at", iso_text("crawled_at")))
+        # The batch gets its name last, so that an ingest job never sees part of it.
         hidden = self.location / f"_arriving-{unique_id()}"
         writer = records.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
         writer.json(hidden.path, compression="none", encoding="UTF-8", ignoreNullFields=False)
@@ -50,7 +51,7 @@ class LandingFolder:
             # An empty batch needs a blank line, or it would look as if it had not landed yet.
             blank_line = small_frame(self._spark, [("",)], "line string")
             blank_line.write.mode("append").text(hidden.path, compression="none")
-        hidden.publish_as(target)
+        hidden.rename(target)
         reader = self._spark.read.schema(schemas.OBSERVATION).option("timeZone", "UTC")
         return Load(reader.json(target.path, mode="FAILFAST"), row_count())
 

@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_CLAIM_SUFFIX = ".claimed"
+
 
 class Location:
     """A file or folder, reached through Hadoop so that local, HDFS and object-store paths all work.
@@ -45,18 +47,32 @@ class Location:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def child_names(self) -> list[str]:
-        """The names directly inside this folder; none if it is absent."""
+        """The names directly inside this folder, without markers; none if it is absent."""
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.endswith(_CLAIM_SUFFIX))
 
     def touch(self) -> None:
         """Create this path as an empty marker file."""
         self._file_system.createNewFile(self._hadoop_path)
 
-    def publish_as(self, target: Location) -> None:
-        """Give a finished folder its final name, so that readers never see part of it."""
+    def claim(self) -> None:
+        """Reserve this folder for the library's output, or fail if it holds someone else's files.
+
+        Tables are claimed before they are written, so a mistyped root can never make Spark
+        overwrite foreign data. The marker lies beside the folder and outlives each overwrite.
+        """
+        parent = self.path.removesuffix(self.name)
+        marker = Location(self.spark, f"{parent}_{self.name}{_CLAIM_SUFFIX}")
+        if not marker.exists():
+            if self.child_names():
+                raise FileExistsError(f"{self} holds files that this library did not write")
+            marker.touch()
+
+    def rename(self, target: Location) -> None:
+        """Move to a name that is not taken yet."""
         if target.exists():
             raise FileExistsError(target.path)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):

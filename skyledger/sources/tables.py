@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -32,19 +32,22 @@ def distinct_dates(rows: DataFrame) -> list[dt.date]:
 class Table:
     """A table that is written as a whole. With a declared schema it reads as empty while absent."""
 
+    _partition_by: str | None = None
+
     def __init__(self, location: Location, schema: StructType | None = None) -> None:
         self.location = location
         self.name = location.name
         self.schema = schema
         self._spark = location.spark
         self._staged = Location(location.spark, f"{location}.staged")
+        self._installing = self._staged / "_INSTALLING"
 
     def exists(self) -> bool:
-        return self.location.is_committed() or self._is_interrupted()
+        return self.location.is_committed() or self._installing.exists()
 
     def read(self) -> DataFrame:
         """The table's rows. A merge that was stopped while installing reads as finished."""
-        if self._is_interrupted():
+        if self._installing.exists():
             return self._with_staged(self._own_columns(self._spark.read.parquet(self._staged.path)))
         return self._read_installed()
 
@@ -63,7 +66,10 @@ class Table:
         """
         self._finish_interrupted()
         combined = combine(self.rows_near(incoming), incoming)
+        self.location.claim()
+        self._staged.claim()
         combined.write.mode("overwrite").parquet(self._staged.path)
+        self._installing.touch()
         staged = self._spark.read.schema(combined.schema).parquet(self._staged.path)
         self._install(staged)
         return staged
@@ -84,31 +90,35 @@ class Table:
     def _with_staged(self, staged: DataFrame) -> DataFrame:
         return staged
 
-    def _is_interrupted(self) -> bool:
-        return self._staged.is_committed() and not (self._staged / "_INSTALLED").exists()
-
     def _finish_interrupted(self) -> None:
-        if self._is_interrupted():
+        if self._installing.exists():
             self._install(self._spark.read.parquet(self._staged.path))
 
     def _install(self, staged: DataFrame) -> None:
         self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
-        (self._staged / "_INSTALLED").touch()
+        self._installing.rename(self._staged / "_INSTALLED")
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
-        rows, row_count = counted(self._own_columns(rows))
-        rows.write.options(**options).parquet(self.location.path, mode)
+        self.location.claim()
+        rows = self._own_columns(rows)
+        if self._partition_by:
+            # Rebalancing packs quiet partitions into one task and splits a busy one over many.
+            rows = rows.hint("rebalance", self._partition_by)
+        rows, row_count = counted(rows)
+        rows.write.options(**options).parquet(self.location.path, mode, self._partition_by)
         return row_count()
 
 
 class DatedTable(Table):
     """A table partitioned by `date`. Merges read and rewrite only the dates that receive rows."""
 
+    _partition_by = "date"
+
     def exists(self) -> bool:
-        return self.location.exists() or self._is_interrupted()
+        return self.location.exists() or self._installing.exists()
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file; return how many."""
@@ -135,12 +145,6 @@ class DatedTable(Table):
         untouched = self._read_installed().where(~F.col("date").isin(distinct_dates(staged)))
         return staged.unionByName(untouched)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
-        # Rebalancing packs quiet dates into one task and splits a busy date over many.
-        rows, row_count = counted(self._own_columns(rows).hint("rebalance", "date"))
-        rows.write.options(**options).parquet(self.location.path, mode, partitionBy="date")
-        return row_count()
-
 
 @dataclass(frozen=True)
 class Load:

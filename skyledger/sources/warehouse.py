@@ -26,32 +26,32 @@ class Warehouse:
 
         self.landing = LandingFolder(folder / "landing")
         self.observations = LogTable(folder / "observations", schemas.OBSERVATION)
-        self.live_snapshots = LogTable(folder / "live_snapshots", schemas.LIVE_SNAPSHOT)
-        self.live_board = Table(folder / "live_board", schemas.LIVE_SNAPSHOT)
+        self.live_snapshots = LogTable(folder / "live_weather_snapshots", schemas.LIVE_SNAPSHOT)
+        self.live_board = Table(folder / "live_weather_board", schemas.LIVE_SNAPSHOT)
 
         self.rejected_responses = LogTable(folder / "quarantine_responses")
         self.broken_batches = LogTable(folder / "quarantine_batches")
         self.rejected_records = Table(folder / "quarantine_records")
 
-        self.bronze = LogTable(folder / "bronze", schemas.STORED_BRONZE)
-        self.silver = DatedTable(folder / "silver", schemas.SILVER)
-        self.daily = DatedTable(folder / "daily", schemas.DAILY)
-        self.daily_by_country = DatedTable(folder / "daily_by_country", schemas.DAILY)
-        self.recent_days = Table(folder / "recent_days", schemas.DAILY_VERSION)
-        self.latest = Table(folder / "latest", schemas.SILVER)
-        self.coverage = Table(folder / "coverage")
-        self.city_stats = Table(folder / "city_stats")
+        self.bronze = LogTable(folder / "bronze_weather_raw", schemas.STORED_BRONZE)
+        self.silver = DatedTable(folder / "silver_weather_clean", schemas.SILVER)
+        self.daily = DatedTable(folder / "gold_weather_daily", schemas.DAILY)
+        self.daily_by_country = DatedTable(folder / "gold_daily_by_country", schemas.DAILY)
+        self.recent_days = Table(folder / "gold_recent_days", schemas.DAILY_VERSION)
+        self.latest = Table(folder / "gold_weather_latest", schemas.SILVER)
+        self.coverage = Table(folder / "gold_history_coverage")
+        self.city_stats = Table(folder / "gold_city_stats")
         # A rebuild writes features as they leave the per-city window, which saves a shuffle.
         # Updating them in place needs the second layout.
-        self.features = Table(folder / "features")
-        self.features_by_date = DatedTable(folder / "features_by_date")
+        self.features = Table(folder / "gold_ml_features")
+        self.features_by_date = DatedTable(folder / "gold_ml_features_by_date")
 
-        self.training_runs = LogTable(folder / "training_runs")
-        self.metrics = Table(folder / "metrics")
-        self.importance = Table(folder / "importance")
-        self.holdout_predictions = Table(folder / "holdout_predictions")
-        self.full_predictions = Table(folder / "full_predictions")
-        self.forecast = Table(folder / "forecast")
+        self.training_runs = LogTable(folder / "gold_ml_runs")
+        self.metrics = Table(folder / "gold_ml_metrics")
+        self.importance = Table(folder / "gold_ml_feature_importance")
+        self.holdout_predictions = Table(folder / "gold_ml_predictions")
+        self.full_predictions = Table(folder / "gold_ml_full_predictions")
+        self.forecast = Table(folder / "gold_ml_forecast")
 
         self.models = folder / "models"
         self.exports = folder / "exports"
@@ -73,6 +73,14 @@ class Warehouse:
         run_together(spark, *copies)
         return warehouse
 
+    def register_views(self) -> list[str]:
+        """Make the tables that exist now available to Spark SQL, and return their names."""
+        tables = (value for value in vars(self).values() if isinstance(value, Table | LogTable))
+        existing = [table for table in tables if table.exists()]
+        for table in existing:
+            table.read().createOrReplaceTempView(table.name)
+        return [table.name for table in existing]
+
     def export(self, table: Table) -> int:
         """Export a table as CSV under its own name; a missing or empty one is skipped."""
         if not table.exists():

@@ -32,5 +32,5 @@ def replay(
     for number in range(deliveries):
         delivery = undelivered / f"delivery={number}"
         if delivery.exists():
-            delivery.publish_as(feed / f"delivery-{number}")
+            delivery.rename(feed / f"delivery-{number}")
         start_job(stream).awaitTermination()

@@ -32,7 +32,8 @@ def table(spark: SparkSession, schema: StructType, rows: Iterable[Mapping]) -> D
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several."""
-    found = [tuple(row.values()) for row in rows.select(*columns).sort(*columns).toArrow().to_pylist()]
+    ordered = rows.select(*columns).sort(*columns).toArrow()
+    found = [tuple(row.values()) for row in ordered.to_pylist()]
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
@@ -49,7 +50,8 @@ def record(time: str | None = "2024-01-01T07:05:00", **fields) -> dict:
 
 
 def bronze(spark: SparkSession, *records: Mapping) -> DataFrame:
-    lineage = {"ingested_at": utc("2024-02-01"), "source_file": "weather_latest1.json", "source_seq": 1}
+    origin = {"source_file": "weather_latest1.json", "source_seq": 1}
+    lineage = {"ingested_at": utc("2024-02-01"), **origin}
     return table(spark, schemas.BRONZE, ({**lineage, **fields} for fields in records))
 
 

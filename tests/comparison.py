@@ -26,8 +26,8 @@ def assert_same_rows(
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(actual.to_pylist(), expected.to_pylist(), strict=True):
         if got != wanted:
-            wrong = {k: (v, wanted[k]) for k, v in got.items() if not _same(v, wanted[k], tolerance)}
-            assert not wrong, f"(actual, expected) differ in {wrong} on the row {wanted}"
+            wrong = {k: v for k, v in got.items() if not _same(v, wanted[k], tolerance)}
+            assert not wrong, f"found {wrong} in place of {wanted}"
 
 
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:

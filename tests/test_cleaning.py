@@ -49,7 +49,8 @@ def test_every_record_is_accounted_for(spark):
         record("2024-01-02T07:05:00"),
         record(city=""),
     )
-    assert values(incomplete_records(records), "reason") == ["bad_time", "no_city", "no_temperature"]
+    reasons = values(incomplete_records(records), "reason")
+    assert reasons == ["bad_time", "no_city", "no_temperature"]
     losses = cleaning_losses(records)
     assert values(losses, *losses.columns) == [
         (None, 1, 1, 0, 0, 0),

@@ -112,7 +112,8 @@ def test_the_live_view_keeps_any_successful_object(spark, warehouse):
 
 
 def test_selected_cities_show_their_newest_usable_answer(spark):
-    answers = responses(spark, {}, {"body": "{}"}, {"status": 500}, {"city": "Birch"}, {"city": "Cedar"})
+    others = ({"city": "Birch"}, {"city": "Cedar"})
+    answers = responses(spark, {}, {"body": "{}"}, {"status": 500}, *others)
     places = stations(spark, "Alder", "Birch", "Cedar", "Dogwood")
     shown = live_selected_cities(answers, places, codes(spark), ["Alder", "Birch", "Dogwood"])
     assert values(shown, "city", "temp", "temp_band") == [("Alder", None, None), ("Birch", 20.5, 2)]

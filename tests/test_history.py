@@ -81,7 +81,8 @@ def test_a_gold_refresh_stores_and_exports_all_tables_and_can_be_repeated(spark,
 def test_features_wait_for_a_second_day(spark, warehouse):
     refresh_gold(silver(spark, reading()), warehouse)
     assert not warehouse.features.exists()
-    assert warehouse.exports.child_names() == ["city_stats", "daily", "latest"]
+    exported = warehouse.exports.child_names()
+    assert exported == ["gold_city_stats", "gold_weather_daily", "gold_weather_latest"]
 
 
 def test_a_gold_refresh_needs_readings(spark, warehouse):
@@ -91,8 +92,10 @@ def test_a_gold_refresh_needs_readings(spark, warehouse):
 
 @pytest.fixture
 def late_records(spark, warehouse):
-    warehouse.silver.append(silver(spark, reading(), reading("2024-01-02T07:05", temperature_c=10.0)))
-    warehouse.daily.append(daily(spark, day(1, 0.0, sample_count=1), day(2, sample_count=2), day(3)))
+    readings = [reading(), reading("2024-01-02T07:05", temperature_c=10.0)]
+    days = [day(1, 0.0, sample_count=1), day(2, sample_count=2), day(3)]
+    warehouse.silver.append(silver(spark, *readings))
+    warehouse.daily.append(daily(spark, *days))
     hours = ("01T07:05", "02T09:00", "03T09:00", "04T09:00")
     return bronze(spark, *(record(f"2024-01-{hour}:00", temperature_c=30.0) for hour in hours))
 

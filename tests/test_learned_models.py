@@ -1,4 +1,4 @@
-"""Clusters and trees have no single right answer, so they are held to laws and to held-out error."""
+"""Clusters and trees have no single right answer; they are held to laws and to held-out error."""
 
 import numpy as np
 import pytest

@@ -28,12 +28,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_concurrent_actions_keep_their_order_and_the_callers_job_properties(spark):
-    context = spark.sparkContext
-    context.setLocalProperty("spark.scheduler.pool", "weather")
+    context, pool = spark.sparkContext, "spark.scheduler.pool"
+    context.setLocalProperty(pool, "weather")
     try:
-        results = run_together(spark, lambda: 1, lambda: context.getLocalProperty("spark.scheduler.pool"))
+        results = run_together(spark, lambda: 1, lambda: context.getLocalProperty(pool))
     finally:
-        context.setLocalProperty("spark.scheduler.pool", None)
+        context.setLocalProperty(pool, None)
     assert results == [1, "weather"]
 
 

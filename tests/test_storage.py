@@ -59,6 +59,21 @@ def test_an_overwrite_replaces_rows_and_schema(spark, folder):
     assert_same_rows(table.read(), spark.range(3))
 
 
+def test_foreign_files_are_never_overwritten(spark, folder):
+    foreign = Path(folder.path, "days", "notes.txt")
+    foreign.parent.mkdir()
+    foreign.write_text("not ours")
+    rows, table = daily(spark, day(1)), DatedTable(folder / "days", schemas.DAILY)
+    for write in (
+        lambda: table.overwrite(rows),
+        lambda: table.merge(rows, accumulate_daily),
+        lambda: export_csv(rows, folder / "days"),
+    ):
+        with pytest.raises(FileExistsError):
+            write()
+    assert list(foreign.parent.iterdir()) == [foreign]
+
+
 def test_a_load_is_stored_once_and_only_when_complete(spark, folder):
     table = LogTable(folder / "log", schemas.DAILY)
     rows = daily(spark, day(1), day(2))
@@ -71,10 +86,11 @@ def test_a_load_is_stored_once_and_only_when_complete(spark, folder):
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.none() | st.text(), min_size=30))
-@example([None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#x", "null"])
-@example(["\0", "a\0", "﻿a", "𠮷", "'", "\t", "\n", "city"])
+@example([None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"'])
+@example(["\0", "a\0", "\N{BYTE ORDER MARK}a", "𠮷", "'", "\t", "\n", "city", "#x", "null"])
 def test_any_text_survives_an_export(spark, names):
-    rows = small_frame(spark, [(name, 0.1 + 0.2, name) for name in names], "city string, x double, last string")
+    layout = "city string, x double, last string"
+    rows = small_frame(spark, [(name, 0.1 + 0.2, name) for name in names], layout)
     target = scratch_folder(spark) / "export"
     assert export_csv(rows, target) == len(names)
     assert_same_rows(read_csv_export(target, rows.schema), rows)
