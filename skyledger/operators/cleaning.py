@@ -47,19 +47,28 @@ def incomplete_records(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", incomplete_reason()).where(F.col("reason").isNotNull())
 
 
+def usable_readings(records: DataFrame) -> DataFrame:
+    """The complete raw records, typed and with their date and hour, but still with repeats."""
+    return time_parts(drop_incomplete(cast_observations(records)))
+
+
+def precedence(readings: DataFrame) -> list[str]:
+    """The columns of `PRECEDENCE` that the readings have."""
+    return [name for name in PRECEDENCE if name in readings.columns]
+
+
 def dedup_hourly(
     readings: DataFrame, columns: Sequence[str] = tuple(schemas.SILVER.names)
 ) -> DataFrame:
     """Keep `columns` of the first reading per city and hour; no other column is shuffled."""
-    order = [name for name in PRECEDENCE if name in readings.columns]
-    return first_per_key(readings, schemas.HOUR_KEY, *order, columns=columns)
+    return first_per_key(readings, schemas.HOUR_KEY, *precedence(readings), columns=columns)
 
 
 def clean_readings(
     records: DataFrame, columns: Sequence[str] = tuple(schemas.SILVER.names)
 ) -> DataFrame:
     """The whole cleaning step. Repeating or reordering the records changes nothing."""
-    return dedup_hourly(time_parts(drop_incomplete(cast_observations(records))), columns)
+    return dedup_hourly(usable_readings(records), columns)
 
 
 def flag_valid(readings: DataFrame, now: dt.datetime | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Daily figures per city, the history they accumulate into, and statistics over that history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -31,7 +31,12 @@ SUMMARY_INPUTS = (
 
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Means and extremes of the observed readings per city, country and UTC date."""
-    return readings.groupBy("city", "country", "date").agg(
+    return readings.groupBy("city", "country", "date").agg(*daily_figures())
+
+
+def daily_figures() -> list[Column]:
+    """The aggregates that make a daily row out of clean readings."""
+    return [
         mean_half_up("temperature_c", 2).alias("avg_temp_c"),
         round_half_up(F.max("temperature_c"), 2).alias("max_temp_c"),
         round_half_up(F.min("temperature_c"), 2).alias("min_temp_c"),
@@ -44,7 +49,7 @@ def daily_summary(readings: DataFrame) -> DataFrame:
         mean_half_up("precipitation_mm", 2).alias("avg_precipitation_mm"),
         mean_half_up("uv_index", 1).alias("avg_uv_index"),
         F.count("*").alias("sample_count"),
-    )
+    ]
 
 
 def summarise_touched_days(readings: DataFrame, touching: DataFrame) -> DataFrame:

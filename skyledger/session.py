@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # The forest outgrows the default heap. Under spark-submit its own memory option applies.
+    "spark.driver.memory": "8g",
     # Results do not depend on the session's zone; this only makes printed times read as UTC.
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution sizes shuffles, splits hot join keys and splits busy dates on write.

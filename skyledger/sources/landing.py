@@ -11,7 +11,7 @@ from skyledger.functions.batch_names import batch_name, batch_number
 from skyledger.functions.times import iso_text
 from skyledger.runtime import small_frame, unique_id
 from skyledger.sources.location import Location
-from skyledger.sources.tables import Load, counted
+from skyledger.sources.tables import FOLDER_STREAM_OPTIONS, Load, counted
 
 # One task parses one file, so batches are cut into files of some 15 MB.
 RECORDS_PER_FILE = 25_000
@@ -35,9 +35,9 @@ class LandingFolder:
         """The files now in the folder. One is opened only if a query needs its content."""
         return self._scan(self._spark.read)
 
-    def stream(self, max_bytes_per_batch: int = 2**40) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The files as a stream, each delivered once."""
-        return self._scan(self._spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch))
+        return self._scan(self._spark.readStream.options(**FOLDER_STREAM_OPTIONS))
 
     def write_batch(self, observations: DataFrame, now: dt.datetime | None = None) -> Load:
         """Land observations as the newest batch, numbered by its UTC time, and read it back."""

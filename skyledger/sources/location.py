@@ -42,6 +42,10 @@ class Location:
         """Whether a Spark write into this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
+    def mark_committed(self) -> None:
+        """Leave the marker that Spark omits when it replaces single partitions."""
+        (self / "_SUCCESS").touch()
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -55,7 +59,7 @@ class Location:
         return sorted(name for name in names if not name.endswith(_CLAIM_SUFFIX))
 
     def touch(self) -> None:
-        """Create this path as an empty marker file."""
+        """Create this path as an empty marker file, unless it exists."""
         self._file_system.createNewFile(self._hadoop_path)
 
     def claim(self) -> None:

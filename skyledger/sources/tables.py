@@ -16,6 +16,14 @@ from skyledger.sources.location import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+FOLDER_STREAM_OPTIONS = {
+    "recursiveFileLookup": True,
+    # A large backlog is worked off in steps, so that a failure repeats only one of them.
+    "maxBytesPerTrigger": 2**40,
+    # By default Spark skips a late file that was modified over a week before the newest one.
+    "maxFileAge": "36500d",
+}
+
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """`rows`, and a function that tells how many there were once an action has consumed them."""
@@ -109,6 +117,7 @@ class Table:
             rows = rows.hint("rebalance", self._partition_by)
         rows, row_count = counted(rows)
         rows.write.options(**options).parquet(self.location.path, mode, self._partition_by)
+        self.location.mark_committed()
         return row_count()
 
 
@@ -117,9 +126,6 @@ class DatedTable(Table):
 
     _partition_by = "date"
 
-    def exists(self) -> bool:
-        return self.location.exists() or self._installing.exists()
-
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file; return how many."""
         self._finish_interrupted()
@@ -194,6 +200,13 @@ class LogTable:
             schema = first_files.parquet(*loads, mergeSchema=True).schema
         return self._spark.read.schema(schema).parquet(*loads)
 
+    def stream(self) -> DataFrame:
+        """The declared columns of every load, past and future, as a stream."""
+        if not self.location.exists():
+            raise MissingInputError(f"table {self.location} has not been written yet")
+        reader = self._spark.readStream.options(**FOLDER_STREAM_OPTIONS)
+        return reader.schema(self.schema or self.read().schema).parquet(self.location.path)
+
     def _committed_loads(self) -> list[str]:
         folders = (self.location / name for name in self.location.child_names())
         return [folder.path for folder in folders if folder.is_committed()]

@@ -1,0 +1,35 @@
+"""Stream-to-stream operators that keep their state in Spark's state store.
+
+They suit sinks that want each change at once, such as a message queue or a key-value store, and
+are run in update mode. Unlike the jobs in `jobs`, they read no stored table; in exchange they need
+a bound on lateness, and ignore readings that arrive later than that.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger import schemas
+from skyledger.functions.times import period_start, utc_date
+from skyledger.operators.cleaning import usable_readings
+from skyledger.operators.daily import daily_figures
+from skyledger.operators.merging import latest_per_city
+
+EVENT_TIME = "hour_start"
+
+
+def hourly_readings(records: DataFrame, lateness: str) -> DataFrame:
+    """The first usable reading to arrive for each city and hour; `lateness` is like "21 days"."""
+    hour_start = period_start("crawled_at", hours=1, first_hour=0).alias(EVENT_TIME)
+    readings = usable_readings(records).select(*schemas.SILVER.names, hour_start)
+    return readings.withWatermark(EVENT_TIME, lateness).dropDuplicates(["city", EVENT_TIME])
+
+
+def daily_updates(readings: DataFrame) -> DataFrame:
+    """A new version of a daily row whenever `hourly_readings` adds to its day."""
+    days = readings.groupBy("city", "country", F.window(EVENT_TIME, "1 day")).agg(*daily_figures())
+    return days.withColumn("date", utc_date("window.start")).select(*schemas.DAILY.names)
+
+
+def latest_updates(readings: DataFrame) -> DataFrame:
+    """A city's newest reading whenever it gets one. The state is one row per city."""
+    return latest_per_city(readings.select(*schemas.SILVER.names))

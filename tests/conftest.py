@@ -10,7 +10,6 @@ from skyledger.sources.location import Location
 from skyledger.sources.warehouse import Warehouse
 
 TEST_SETTINGS = {
-    "spark.driver.memory": "8g",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     "spark.ui.showConsoleProgress": "false",
