@@ -94,17 +94,23 @@ def next_day_target(daily: DataFrame) -> DataFrame:
 def build_features(daily: DataFrame) -> DataFrame:
     """The feature table: the daily columns, then calendar, lag, rolling, index and target."""
     # The windows come first so that only the daily columns go through their shuffle.
-    windowed = next_day_target(rolling_features(lag_features(daily)))
-    dated = cyclical_features(calendar_features(windowed))
-    features = weather_indices(dated)
-    history_columns = windowed.columns[len(daily.columns) : -1]
-    calendar_columns = dated.columns[len(windowed.columns) :]
-    index_columns = features.columns[len(dated.columns) :]
-    return features.select(
-        *daily.columns, *calendar_columns, *history_columns, *index_columns, TARGET
+    labelled = next_day_target(daily)
+    lagged = rolling_features(lag_features(labelled))
+    dated = cyclical_features(calendar_features(lagged))
+    indexed = weather_indices(dated)
+    return indexed.select(
+        *daily.columns,
+        *added_columns(lagged, dated),
+        *added_columns(labelled, lagged),
+        *added_columns(dated, indexed),
+        TARGET,
     )
 
 
+def added_columns(before: DataFrame, after: DataFrame) -> list[str]:
+    return [name for name in after.columns if name not in before.columns]
+
+
 def recent_days(daily: DataFrame) -> DataFrame:
     """Each city's newest row and the earlier rows that its features look back on.
 

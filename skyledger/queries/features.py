@@ -21,23 +21,25 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar fields and their cyclical encodings for every city day."""
     history = Inputs(spark, data_dir).daily_history
-    return _added_columns(features.cyclical_features(features.calendar_features(history)))
+    return _only_added(history, features.cyclical_features(features.calendar_features(history)))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier days' temperature and humidity for every city day, and the next day's temperature."""
     history = Inputs(spark, data_dir).daily_history
-    return _added_columns(features.next_day_target(features.lag_features(history)))
+    return _only_added(history, features.next_day_target(features.lag_features(history)))
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature mean and spread and the rain total over the three and seven days before."""
-    return _added_columns(features.rolling_features(Inputs(spark, data_dir).daily_history))
+    history = Inputs(spark, data_dir).daily_history
+    return _only_added(history, features.rolling_features(history))
 
 
 def weather_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature range, heat index, comfort score and severity for every city day."""
-    indices = _added_columns(features.weather_indices(Inputs(spark, data_dir).daily_history))
+    history = Inputs(spark, data_dir).daily_history
+    indices = _only_added(history, features.weather_indices(history))
     return indices.withColumn("severity_label", severity_label(F.col("weather_severity")))
 
 
@@ -66,6 +68,6 @@ def export_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_export(folder, rows.schema)
 
 
-def _added_columns(rows: DataFrame) -> DataFrame:
-    """The key of each day and the columns that were added to the daily ones."""
-    return rows.select(*schemas.DAY_KEY, *rows.columns[len(schemas.DAILY) :])
+def _only_added(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The key of each day and the columns that were added to the history."""
+    return rows.select(*schemas.DAY_KEY, *features.added_columns(history, rows))

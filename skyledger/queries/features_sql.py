@@ -59,6 +59,15 @@ CASE WHEN avg_precipitation_mm > 20 AND avg_wind_speed_kmh > 60 THEN 4
 
 _ALL_FEATURES = ", ".join([_CALENDAR, _LAGS, _ROLLING, _INDICES, _TARGET])
 
+
+def latest_feature_rows_of(history: str) -> str:
+    """Each city's newest feature row, from a table or subquery of daily rows."""
+    return f"""
+    SELECT *, {_ALL_FEATURES} FROM {history} {_SERIES}
+    QUALIFY date = max(date) OVER (PARTITION BY city)
+    """
+
+
 FEATURES = f"SELECT *, {_ALL_FEATURES} FROM daily_history {_SERIES}"
 
 CALENDAR_FEATURES = f"SELECT city, date, {_CALENDAR} FROM daily_history"
@@ -73,7 +82,7 @@ SELECT city, date, {_INDICES},
 FROM daily_history
 """
 
-LATEST_FEATURE_ROWS = f"{FEATURES} QUALIFY date = max(date) OVER (PARTITION BY city)"
+LATEST_FEATURE_ROWS = latest_feature_rows_of("daily_history")
 
 AFFECTED_FEATURE_ROWS = f"""
 SELECT * EXCLUDE (is_fresh), {_ALL_FEATURES}

@@ -1,18 +1,25 @@
-"""DuckDB statements of the daily tables that the refresh queries leave."""
+"""DuckDB statements of the tables that the refresh queries leave."""
 
 from skyledger.queries.cleaning_sql import clean_readings_of, merged_into_silver
+from skyledger.queries.collection_sql import OBSERVATIONS
+from skyledger.queries.features_sql import latest_feature_rows_of
 from skyledger.queries.history_sql import daily_summary_of, history_with
 from skyledger.queries.ingestion_sql import PLACED_RECORDS
 
-_LOADED_NOW = f"SELECT *, now() AS ingested_at FROM ({PLACED_RECORDS})"
 
-_REPLAYED_READINGS = clean_readings_of(
-    f"({_LOADED_NOW})", tie_break="source_seq, source_file, source_position"
-)
+def _history_after_loading(records: str, tie_break: str = "ingested_at") -> str:
+    """The daily history once a query's raw records have been ingested, cleaned and aggregated."""
+    bronze = f"SELECT * FROM bronze_readings UNION ALL BY NAME {_loaded_now(records)}"
+    silver = merged_into_silver(clean_readings_of(f"({bronze})", tie_break))
+    return history_with(daily_summary_of(f"({silver})"))
+
 
-_REFRESHED_READINGS = clean_readings_of(
-    f"(SELECT * FROM bronze_readings UNION ALL BY NAME {_LOADED_NOW} WHERE is_newest)",
-    tie_break="ingested_at, source_position",
+def _loaded_now(records: str) -> str:
+    return f"SELECT *, now() AS ingested_at FROM ({records})"
+
+
+_REPLAYED_READINGS = clean_readings_of(
+    f"({_loaded_now(PLACED_RECORDS)})", tie_break="source_seq, source_file, source_position"
 )
 
 REBUILT_HISTORY = f"""
@@ -21,4 +28,17 @@ QUALIFY row_number() OVER (
   PARTITION BY city, date ORDER BY sample_count DESC, country NULLS LAST) = 1
 """
 
-REFRESHED_HISTORY = history_with(daily_summary_of(f"({merged_into_silver(_REFRESHED_READINGS)})"))
+REFRESHED_HISTORY = _history_after_loading(
+    f"{PLACED_RECORDS} WHERE is_newest", tie_break="ingested_at, source_position"
+)
+
+_COLLECTED_RECORDS = f"""
+SELECT * REPLACE (CAST(timezone('UTC', crawled_at) AS VARCHAR) AS crawled_at) FROM ({OBSERVATIONS})
+"""
+
+# The columns of the scheduled refresh's forecast that do not depend on the winning model.
+FORECAST_INPUTS = f"""
+SELECT city, country, date, avg_temp_c, avg_humidity, avg_wind_speed_kmh, comfort_score,
+       weather_severity, date + 1 AS forecast_date
+FROM ({latest_feature_rows_of(f"({_history_after_loading(_COLLECTED_RECORDS)})")})
+"""

@@ -1,3 +1,5 @@
+import pytest
+
 from skyledger import schemas
 from skyledger.operators.cleaning import clean_readings, flag_valid, incomplete_records
 from skyledger.operators.monitoring import cleaning_losses
@@ -66,7 +68,9 @@ def test_validity_bounds_are_inclusive_and_missing_humidity_is_invalid(spark):
     assert values(flag_valid(readings), "temperature_c", "humidity", "is_valid") == cases
 
 
-def test_a_merge_only_inserts_and_can_be_repeated(spark, warehouse):
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_a_merge_only_inserts_and_can_be_repeated(spark, warehouse, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     warehouse.silver.append(silver(spark, reading(temperature_c=1.0), reading("2024-01-01T09:30")))
     before = stored_files(warehouse.silver)
     records = bronze(spark, record(temperature_c=2.0), record("2024-01-01T09:10:00"), record(None))
