@@ -59,6 +59,10 @@ def _tables(warehouse: Warehouse, options: argparse.Namespace) -> None:
     refresh.refresh_tables(warehouse.landing.files(), warehouse, refresh.Run(options.run_id))
 
 
+def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    refresh.catch_up(warehouse.landing.files(), warehouse, refresh.Run(options.run_id))
+
+
 def _rebuild(warehouse: Warehouse, _options: argparse.Namespace) -> None:
     refresh.rebuild_from_landing(warehouse.landing.files(), warehouse)
 
@@ -88,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = add("refresh", _refresh, "collect, ingest, clean, aggregate and train")
     tables = add("tables", _tables, "ingest the newest landed batch, clean and aggregate")
+    catch_up = add("catch-up", _catch_up, "ingest all waiting batches and process only new rows")
     add("rebuild", _rebuild, "load every waiting batch into the raw, clean and daily tables")
     train = add("train", _train, "train a suite of models on the stored features")
     show = add("show", _show, "print a dashboard view")
@@ -95,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
 
     whole.add_argument("--data", required=True, help="folder with the responses and stations")
     whole.add_argument("--wmo-codes", action="store_true", help="use the built-in code dictionary")
-    for subparser in (whole, tables):
+    for subparser in (whole, tables, catch_up):
         subparser.add_argument("--run-id", default=unique_id(), help="repeat an id to resume a run")
     for subparser in (whole, train):
         subparser.add_argument("--suite", choices=SUITES, default=SUITE_A.name)

@@ -36,12 +36,20 @@ def refresh_gold(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     if readings.isEmpty():
         raise MissingInputError("there are no clean readings; ingest and clean some records first")
-    fold_into_history(daily_summary(readings), warehouse)
+    run_together(
+        warehouse.spark,
+        lambda: fold_into_history(daily_summary(readings), warehouse),
+        lambda: refresh_latest(readings, warehouse),
+    )
+    return publish_history(warehouse)
+
+
+def publish_history(warehouse: Warehouse) -> DataFrame:
+    """Rebuild what is derived from the stored history, export the gold tables and return it."""
     daily = warehouse.daily.read()
     run_together(
         warehouse.spark,
         lambda: report_coverage(daily, warehouse),
-        lambda: refresh_latest(readings, warehouse),
         lambda: refresh_features(daily, warehouse),
         lambda: refresh_city_stats(daily, warehouse),
         lambda: export_csv(daily, warehouse.exports / warehouse.daily.name),

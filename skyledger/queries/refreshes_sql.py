@@ -32,6 +32,24 @@ REFRESHED_HISTORY = _history_after_loading(
     f"{PLACED_RECORDS} WHERE is_newest", tie_break="ingested_at, source_position"
 )
 
+_WAITING_RECORDS = f"""
+{PLACED_RECORDS} WHERE source_file NOT IN (SELECT source_file FROM bronze_readings)
+"""
+
+_BACKFILLED_READINGS = clean_readings_of(
+    f"(SELECT * FROM bronze_readings UNION ALL BY NAME {_loaded_now(_WAITING_RECORDS)})",
+    tie_break="ingested_at, source_seq, source_file, source_position",
+)
+
+CAUGHT_UP_HISTORY = f"""
+WITH cleaned AS ({_BACKFILLED_READINGS}),
+touched_readings AS (
+  SELECT * FROM silver_readings SEMI JOIN cleaned USING (city, date)
+  UNION ALL SELECT * FROM cleaned ANTI JOIN silver_readings USING (city, date, hour)
+)
+{history_with(daily_summary_of("touched_readings"))}
+"""
+
 _COLLECTED_RECORDS = f"""
 SELECT * REPLACE (CAST(timezone('UTC', crawled_at) AS VARCHAR) AS crawled_at) FROM ({OBSERVATIONS})
 """

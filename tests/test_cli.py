@@ -25,6 +25,7 @@ def test_a_refresh_fills_every_view(spark, tmp_path, run):
     stations(spark).write.parquet(str(tmp_path / "stations.parquet"))
     run("refresh", "--data", str(tmp_path), "--wmo-codes")
     run("tables")
+    run("catch-up")
     run("rebuild")
 
     shown = {view: run("show", view) for view in cli.VIEWS}
