@@ -1,17 +1,23 @@
 """Indices that describe how a day's weather feels. Units are °C, %, km/h and mm."""
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import round_half_even
 
-# Coefficients of the Celsius heat index polynomial: [i][j] multiplies humidity^i * temperature^j.
-HEAT_INDEX_COEFFICIENTS = (
-    (-8.78469475556, 1.61139411, -0.012308094),
-    (2.33854883889, -0.14611605, 0.002211732),
-    (-0.016424828, 0.00072546, -0.000003582),
+# The terms of the Celsius heat index: coefficient, power of temperature, power of humidity.
+HEAT_INDEX_TERMS = (
+    (-8.78469475556, 0, 0),
+    (1.61139411, 1, 0),
+    (2.33854883889, 0, 1),
+    (-0.14611605, 1, 1),
+    (-0.012308094, 2, 0),
+    (-0.016424828, 0, 2),
+    (0.002211732, 2, 1),
+    (0.00072546, 1, 2),
+    (-0.000003582, 2, 2),
 )
 
 # For each measure: its most comfortable value, and the points lost per unit away from it.
@@ -29,8 +35,11 @@ def temp_range(highest: Column, lowest: Column) -> Column:
 
 def heat_index(temperature: Column, humidity: Column) -> Column:
     """The heat index to 1 decimal. In cool weather it is a model input with no physical meaning."""
-    by_humidity_power = [_quadratic(row, temperature) for row in HEAT_INDEX_COEFFICIENTS]
-    return round_half_even(_quadratic(by_humidity_power, humidity), 1)
+    terms = (
+        math.prod([temperature] * temperature_power + [humidity] * humidity_power, start=factor)
+        for factor, temperature_power, humidity_power in HEAT_INDEX_TERMS
+    )
+    return round_half_even(sum(terms), 1)
 
 
 def comfort_score(temperature: Column, humidity: Column, wind: Column) -> Column:
@@ -58,11 +67,6 @@ def severity_label(severity: Column) -> Column:
     return F.get(F.lit(list(SEVERITY_LABELS)), severity)
 
 
-def _quadratic(coefficients: Sequence[Column | float], x: Column) -> Column:
-    constant, linear, square = coefficients
-    return (x * square + linear) * x + constant
-
-
 def _comfort_points(value: Column, ideal: int, loss_per_unit: int) -> Column:
     points = 100 - F.abs(value - ideal) * loss_per_unit
     return F.when(points < 0, 0.0).otherwise(points)

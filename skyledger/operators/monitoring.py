@@ -138,18 +138,20 @@ def reading_percentiles(
     bronze: DataFrame, measures: Sequence[str] = PROFILED_MEASURES
 ) -> DataFrame:
     """Per country and measure: exact count and extremes, and estimated quantiles."""
-    values = bronze.unpivot("country", list(measures), "measure", "value")
-    quantiles = F.percentile_approx("value", list(PROFILE_QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        values.where(finite(F.col("value")).isNotNull())
-        .groupBy("country", "measure")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min("value").alias("min_value"),
+
+    def profile_of(measure: str) -> Column:
+        value = finite(F.col(measure))
+        quantiles = F.percentile_approx(value, list(PROFILE_QUANTILES.values()), QUANTILE_ACCURACY)
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(value).alias("n_values"),
+            F.min(value).alias("min_value"),
             *(quantiles[index].alias(name) for index, name in enumerate(PROFILE_QUANTILES)),
-            F.max("value").alias("max_value"),
+            F.max(value).alias("max_value"),
         )
-    )
+
+    countries = bronze.groupBy("country").agg(F.array(*map(profile_of, measures)).alias("profiles"))
+    return countries.select("country", F.inline("profiles")).where(F.col("n_values") > 0)
 
 
 def cleaning_losses(bronze: DataFrame) -> DataFrame:

@@ -68,6 +68,13 @@ FROM (SELECT *, CASE WHEN source_seq IS NULL THEN 'ignored'
       FROM ({LANDED_FILES}))
 """
 
+EXACT_INGEST_COVERAGE = """
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date, count(*) AS row_count,
+       count(DISTINCT city) AS cities,
+       count(DISTINCT (city, crawled_at)) FILTER (city || crawled_at IS NOT NULL) AS readings
+FROM bronze_readings GROUP BY ingest_date ORDER BY ingest_date
+"""
+
 LAYER_COUNTS = """
 SELECT 'bronze' AS layer, count(*) AS row_count, count(DISTINCT city) AS city_count
 FROM bronze_readings

@@ -12,6 +12,15 @@ SELECT city, has_label,
 FROM (SELECT city, count(*) > 1 AS has_label FROM daily_history GROUP BY city)
 """
 
+
+def encoded_features(split: str) -> str:
+    """All feature rows in key order, with their city number and the side a split puts them on."""
+    return f"""
+    SELECT f.*, city_encoded, split FROM ({FEATURES}) f
+    JOIN ({CITY_CODES}) USING (city) LEFT JOIN ({split}) USING (city, date) ORDER BY city, date
+    """
+
+
 LABELLED_FEATURES = f"SELECT * FROM ({FEATURES}) WHERE target_next_temp IS NOT NULL"
 
 FEATURES_SPLIT_BY_ROWS = f"""

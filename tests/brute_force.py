@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from skyledger.models.preparation import CANDIDATE_FEATURES, CITY_CODE
-from skyledger.queries import features_sql, model_inputs_sql
+from skyledger.queries.model_inputs_sql import encoded_features
 from skyledger.schemas import TARGET
 from tests.comparison import run_sql
 
@@ -16,12 +16,7 @@ KEY = ["city", "date"]
 
 def feature_rows(data_dir: str, split_statement: str) -> pd.DataFrame:
     """All feature rows with their city number; `split` is missing on unlabelled ones."""
-    statement = f"""
-        SELECT f.*, city_encoded, split FROM ({features_sql.FEATURES}) f
-        JOIN ({model_inputs_sql.CITY_CODES}) USING (city)
-        LEFT JOIN ({split_statement}) USING (city, date) ORDER BY city, date
-    """
-    return run_sql(statement, data_dir).to_pandas()
+    return run_sql(encoded_features(split_statement), data_dir).to_pandas()
 
 
 def in_key_order(rows) -> pd.DataFrame:

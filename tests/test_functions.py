@@ -92,9 +92,8 @@ def test_heat_index_rounds_exactly_for_every_plausible_reading(spark):
 
     def polynomial(temperature, humidity, number):
         return sum(
-            number(coefficient) * humidity**i * temperature**j
-            for i, row in enumerate(indices.HEAT_INDEX_COEFFICIENTS)
-            for j, coefficient in enumerate(row)
+            number(coefficient) * temperature**i * humidity**j
+            for coefficient, i, j in indices.HEAT_INDEX_TERMS
         )
 
     humidities = 12_001
