@@ -11,6 +11,7 @@ from skyledger.sources.location import Location
 
 # Below this size a Parquet table is often a single row group, which only one task can read.
 _SMALL_TABLE_BYTES = 128 * 2**20
+_MIN_BYTES_PER_PARSING_TASK = 64 * 2**10
 
 
 @dataclass(frozen=True)
@@ -73,10 +74,9 @@ class Inputs:
 
     def _scan_json_texts(self, name: str, schema: StructType) -> DataFrame:
         """JSON compresses so well that a table too small to split can be minutes of parsing."""
-        rows = self._scan(name, schema)
-        if self._location(name).size() < _SMALL_TABLE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
+        rows, size = self._scan(name, schema), self._location(name).size()
+        tasks = min(size // _MIN_BYTES_PER_PARSING_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks) if tasks > 1 and size < _SMALL_TABLE_BYTES else rows
 
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.data_dir) / f"{name}.parquet"

@@ -1,4 +1,4 @@
-"""A whole data folder of made-up rows, crowded with ties, halves, nulls and awkward names.
+"""Whole data folders of made-up rows, crowded with ties, halves, nulls and awkward names.
 
 Values come from tiny ranges on purpose, so that keys collide and means land on rounding halves.
 """
@@ -43,6 +43,33 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         pq.write_table(table, folder / f"{name}.parquet")
 
 
+def write_learnable_history(folder: Path, seed: int) -> None:
+    """A history in which each city drifts back to its own climate, so that models have a signal.
+
+    It has gaps, nulls, a measure that is never reported and a city with a single day.
+    """
+    draw = random.Random(seed)
+    rows = []
+    for number, city in enumerate([*CITIES, "only once"]):
+        climate = temperature = 4.0 * number - 10
+        days = [0] if city == "only once" else sorted(draw.sample(range(90), 80))
+        for offset in days:
+            temperature = round(draw.gauss((climate + temperature) / 2, 2), 2)
+            rows.append(
+                {
+                    "city": city,
+                    "country": draw.choice(COUNTRIES),
+                    "date": START.date() + dt.timedelta(days=offset),
+                    **dict.fromkeys(("avg_temp_c", "max_temp_c", "min_temp_c"), temperature),
+                    "avg_humidity": draw.choice(MEASURES),
+                    "avg_wind_speed_kmh": draw.choice(MEASURES),
+                    "sample_count": 1,
+                }
+            )
+    table = pa.Table.from_pylist(rows, to_arrow_schema(schemas.DAILY))
+    pq.write_table(table, folder / "daily_history.parquet")
+
+
 def _one_per(key: Sequence[str], rows: Iterable[dict]) -> list[dict]:
     return list({tuple(row[name] for name in key): row for row in rows}.values())
 

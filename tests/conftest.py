@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from skyledger.session import build_session
 from skyledger.sources.location import Location
 from skyledger.sources.warehouse import Warehouse
+from tests.awkward_tables import write_awkward_tables, write_learnable_history
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -36,6 +37,26 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    tables = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(tables, seed=1)
+    return str(tables)
+
+
+@pytest.fixture(scope="session")
+def learnable_data(tmp_path_factory) -> str:
+    tables = tmp_path_factory.mktemp("learnable")
+    write_learnable_history(tables, seed=1)
+    return str(tables)
+
+
+@pytest.fixture(scope="module", params=["small_data", "learnable_data"])
+def model_data(request) -> str:
+    """Each of the two histories that models are tested on."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes a session setting until the test ends."""
