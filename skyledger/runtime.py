@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -18,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.sources.location import Location
+from skyledger.sources.location import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _MAX_ROWS_PER_CACHED_TASK = 2_000_000
 
+_open_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -38,18 +41,30 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder on shared storage that lasts until the application ends."""
-    return Location(spark, shared_folder(spark)).make_temporary_child()
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder on shared storage. It lasts as long as the open scope, or the application."""
+    return TemporaryFolder(_open_scope.get() or Location(spark, shared_folder(spark)))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables that a job makes as soon as the job ends."""
+    folder = scratch_folder(spark)
+    token = _open_scope.set(folder)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        folder.release()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, as a scratch Parquet table.
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute `rows` once, as a Parquet table in `folder` or else in a new scratch folder.
 
     Unlike a checkpoint, the table prunes columns and tells Spark its true size, so a join
     broadcasts it only when it is below the session's threshold and shuffles it otherwise.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
+    path = ((folder or scratch_folder(rows.sparkSession)) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -99,7 +114,8 @@ def run_together(
     Every action has ended by the time a failure is raised, so a retry never races a straggler.
     """
     with ThreadPoolExecutor(limit or max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 

@@ -82,13 +82,6 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def make_temporary_child(self) -> Location:
-        """Create a uniquely named folder in this one; it alone is removed when Spark exits."""
-        child = self / f"skyledger-{uuid.uuid4().hex}"
-        child._file_system.mkdirs(child._hadoop_path)
-        child._file_system.deleteOnExit(child._hadoop_path)
-        return child
-
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -96,3 +89,19 @@ class Location:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside `parent`: the only kind that the library ever removes.
+
+    It goes when it is released, or at the latest when Spark exits.
+    """
+
+    def __init__(self, parent: Location) -> None:
+        super().__init__(parent.spark, f"{parent}/skyledger-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def release(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
