@@ -58,14 +58,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.release()
 
 
-def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, folder: Location | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once, as a Parquet table in `folder` or else in a new scratch folder.
 
     Unlike a checkpoint, the table prunes columns and tells Spark its true size, so a join
     broadcasts it only when it is below the session's threshold and shuffles it otherwise.
     """
     path = ((folder or scratch_folder(rows.sparkSession)) / "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
