@@ -8,7 +8,18 @@ operators' bulky outputs, so that runs can be audited and compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import mixing, secrets, sharding, warc
+from skyledger.llm import (
+    language,
+    minhash,
+    mixing,
+    neighbours,
+    packing,
+    repeats,
+    secrets,
+    sharding,
+    tokens,
+    warc,
+)
 from skyledger.llm.frames import read_table, utf8
 from skyledger.runtime import materialize, scratch_folder
 
@@ -16,6 +27,12 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_REPETITIONS = 2
 SHARDS = 24
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_LENGTH = 2048
+END_OF_DOCUMENT = 1
+REPEAT_BYTES = 400
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +89,45 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     sharded = sharding.assign_shards(materialize(measures), SHARDS, F.col("group"), F.col("size"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows with the largest inner product for every twentieth vector, out of all rows."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries, NEIGHBOURS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with its ids' CRC-32."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokens.tokenizer_path(TOKENIZER)
+    pieces = tokens.token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return packing.pack_pieces(pieces, SEQUENCE_LENGTH)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing 80% of their word pairs."""
+    docs = read_table(spark, data_dir, "documents")
+    return minhash.near_duplicates(docs, minhash.Resemblance(shingle_words=2, threshold=0.8))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter marked `held_out`."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.identify_languages(docs, language.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes with the repeated 400-byte passages, and what is left."""
+    rows = repeats.remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_BYTES)
+    return rows.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
