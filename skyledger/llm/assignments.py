@@ -17,7 +17,7 @@ _TARGET = re.compile(
       (?<![\w.-]) --(?P<option>{_NAME}) (?: = | [ \t]++(?!-) )
     | <(?P<element>{_NAME})> (?=[^<\n]++</(?P=element)>)
     | (?<![\w.-]) [.-]? (?P<name>{_NAME}) ["']? \]? [ \t]*+
-      (?: :[ \t]++ [A-Za-z_&][\w.\[\]<>]*+ [ \t]++ (?==) )?
+      (?: :[ \t]++ (?P<type_or_name>[A-Za-z_&][\w.\[\]<>]*+) [ \t]++ (?==) )?
       (?: := | => | =(?!=) | :(?![:/]) )
     """,
     re.ASCII | re.VERBOSE,
@@ -31,6 +31,10 @@ _TERM = re.compile(
     """,
     re.ASCII | re.VERBOSE,
 )
+# A value that is itself assigned to, as in `a = b = "x"` or after a label in `Note: "b" => "x"`.
+_CHAINED = re.compile(
+    rf"""[ \t]*+ (?=(["']?){_NAME}\1 [ \t]*+ (?::=|=>|[=:]) [ \t]*+ ["'])""", re.ASCII | re.VERBOSE
+)
 _REFERENCE = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)", re.ASCII)
 _OPERATORS = ("=", ":", "--", "</")
 
@@ -44,9 +48,9 @@ class Literal(NamedTuple):
 
 
 class Assignment(NamedTuple):
-    """A name, the literals written in its value, and the earlier assignments that it draws on."""
+    """The names given a value, its literals, and the earlier assignments that it draws on."""
 
-    name: str
+    names: list[str]
     literals: list[Literal]
     sources: list[int]
 
@@ -56,12 +60,15 @@ def parse_assignments(text: str) -> list[Assignment]:
     assignments: list[Assignment] = []
     latest: dict[str, int] = {}
     for line_start, line_end in _lines_with_operators(text):
-        position = line_start
+        position, names = line_start, []
         while target := _TARGET.search(text, position, line_end):
-            assignment = Assignment(target[target.lastgroup], [], [])
-            position = _read_value(text, target.end(), line_end, assignment, latest)
-            latest[assignment.name] = len(assignments)
-            assignments.append(assignment)
+            position = target.end()
+            names.extend(filter(None, target.groups()))
+            if not _CHAINED.match(text, position, line_end):
+                assignment, names = Assignment(names, [], []), []
+                position = _read_value(text, position, line_end, assignment, latest)
+                latest.update(dict.fromkeys(assignment.names, len(assignments)))
+                assignments.append(assignment)
     return assignments
 
 
@@ -79,8 +86,6 @@ def _read_value(text: str, start: int, end: int, into: Assignment, latest: dict[
         part = "string" if quoted else "bare"
         if not quoted and term[part] in latest:
             into.sources.append(latest[term[part]])
-        elif not quoted and _starts_assignment(text, term.start(part), end):
-            return term.start(part)
         else:
             names = (found[1] or found[2] for found in _REFERENCE.finditer(term[part]))
             into.sources.extend(latest[name] for name in names if name in latest)
@@ -90,9 +95,3 @@ def _read_value(text: str, start: int, end: int, into: Assignment, latest: dict[
         if not term["plus"]:
             break
     return start
-
-
-def _starts_assignment(text: str, start: int, end: int) -> bool:
-    """Whether a bare word is itself assigned to, as after the label in `Note: key = "value"`."""
-    target = _TARGET.match(text, start, end)
-    return bool(target and text[target.end() : target.end() + 2].lstrip()[:1] in ('"', "'"))

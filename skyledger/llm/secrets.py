@@ -137,7 +137,7 @@ def _pattern_matches(text: str) -> Iterator[Finding]:
 
 def _scored_literals(text: str, min_score: float) -> Iterator[Finding]:
     assignments = parse_assignments(text)
-    reached = [_sensitivity(assignment.name) for assignment in assignments]
+    reached = [max(map(_sensitivity, assignment.names)) for assignment in assignments]
     # Sources always come earlier, so one pass from the end settles chains of any length.
     for index in reversed(range(len(assignments))):
         for source in assignments[index].sources:
