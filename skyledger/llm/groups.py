@@ -46,6 +46,21 @@ def join_groups(
     return sliced.join(copies, [key, "_slice"], how).drop("_slice")
 
 
+def with_group_figures(rows: DataFrame, key: str, sample: DataFrame, **figures: Column) -> DataFrame:
+    """Add the aggregates `figures` of each row's group, in one shuffle where a join needs two.
+
+    Ordinary groups meet in a window. The rows of crowded groups are not moved at all, and get their
+    figures by broadcast. `sample`, a share of the rows, only tells which groups are which.
+    """
+    frequent = sample.groupBy(key).count().where(F.col("count") > 1)
+    largest = frequent.orderBy(F.desc("count"), key).limit(_CROWDED_GROUPS).select(key)
+    crowded = F.broadcast(materialize(largest))
+    totals = rows.join(crowded, key).groupBy(key).agg(*(f.alias(n) for n, f in figures.items()))
+    windowed = {name: figure.over(Window.partitionBy(key)) for name, figure in figures.items()}
+    ordinary = rows.join(crowded, key, "left_anti").withColumns(windowed)
+    return ordinary.unionByName(rows.join(F.broadcast(totals), key))
+
+
 def rank_within(rows: DataFrame, key: str, *member: str, largest_group: int) -> DataFrame:
     """Add `rank`, which numbers the rows of each `key` from 0 in a repeatable, shuffled order.
 

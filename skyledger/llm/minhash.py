@@ -13,7 +13,6 @@ are pairs that share a bucket but not yet a component, and all of those are sett
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,13 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import Batches, text_portions, whole_groups
 from skyledger.llm.components import connected_components
 from skyledger.llm.frames import or_empty, staged, utf8
-from skyledger.llm.groups import deal_tiles, join_groups, summarize_groups
+from skyledger.llm.groups import deal_tiles, join_groups, summarize_groups, with_group_figures
 from skyledger.llm.shingles import SKETCHES, possible_pairs, shingle_set, sketch
 from skyledger.runtime import materialize
 
+# Crowded buckets are spotted in this share of the sets. That affects where rows go, not the result.
+_SAMPLED_ONE_IN = 64
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -90,13 +92,10 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def _link(docs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """The components (node, component) of those distinct sets that have a link."""
-    table_keys = ", ".join(
-        f"shiftleft(bigint(half_keys[{one}]), 32) ^ half_keys[{other}]"
-        for one, other in combinations(range(rule.collections), 2)
-    )
-    entries = sets.select("node", F.expr(f"explode(array({table_keys}))").alias("key"))
-    buckets = summarize_groups(entries, "key", F.min("node").alias("other"), min_members=2)
-    entries = materialize(join_groups(entries, buckets, "key", "node").where("node != other"))
+    sample = _table_entries(sets.where(F.pmod(F.hash("node"), F.lit(_SAMPLED_ONE_IN)) == 0))
+    figures = {"members": F.count("*"), "other": F.min("node")}
+    entries = with_group_figures(_table_entries(sets), "key", sample, **figures)
+    entries = materialize(entries.where("node != other"))
     with_first = materialize(entries.select("node", "other").distinct())
 
     involved = with_first.select(F.explode(F.array("node", "other")).alias("node")).distinct()
@@ -118,6 +117,13 @@ def _link(docs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     return components
 
 
+def _table_entries(sets: DataFrame) -> DataFrame:
+    """Each set's `node` with its `key` in every table: two half keys side by side."""
+    halves = sets.select("node", "half_keys", F.posexplode("half_keys").alias("place", "high"))
+    later = F.explode(F.slice("half_keys", F.col("place") + 2, F.size("half_keys"))).alias("low")
+    return halves.select("node", "high", later).selectExpr("node", "(bigint(high) << 32) ^ low AS key")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = rows.join(components, "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
