@@ -33,6 +33,11 @@ def utc_date(instant: Column | str) -> Column:
     return utc_clock(instant).cast("date")
 
 
+def date_of(day: int) -> Column:
+    """The date so many days after 1970, even beyond the years that a Python date can hold."""
+    return F.date_from_unix_date(F.lit(day))
+
+
 def utc_hour(instant: Column | str) -> Column:
     return F.hour(utc_clock(instant))
 

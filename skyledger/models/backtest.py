@@ -1,6 +1,5 @@
 """Cross-validation forward in time."""
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from skyledger.functions.bands import band
 from skyledger.functions.numbers import root_mean_square
 from skyledger.models.linear import fit_linear_models, prediction_per_model
 from skyledger.models.preparation import MODEL_NUMBER, encode_features, measure_features_per_model
-from skyledger.models.splits import rows_through_date
+from skyledger.models.splits import rows_through_day
 from skyledger.operators.features import trainable_rows
 from skyledger.schemas import TARGET
 
@@ -26,9 +25,9 @@ def ridge_backtest(features: DataFrame, folds: int = FOLDS) -> DataFrame:
     """
     encoded = encode_features(features)
     labelled = trainable_rows(encoded.rows)
-    through = rows_through_date(labelled)
+    through = rows_through_day(labelled)
     starts = _block_starts(list(through), folds + 1)
-    blocks = labelled.withColumn("block", band(F.col("date"), starts))
+    blocks = labelled.withColumn("block", band(F.unix_date("date"), starts))
 
     later_folds = F.explode(F.sequence(F.col("block") + 1, F.lit(folds)))
     train = blocks.where(F.col("block") < folds).withColumn(MODEL_NUMBER, later_folds)
@@ -51,7 +50,7 @@ def ridge_backtest(features: DataFrame, folds: int = FOLDS) -> DataFrame:
     )
 
 
-def _block_starts(dates: Sequence[dt.date], blocks: int) -> list[dt.date]:
+def _block_starts(dates: Sequence[int], blocks: int) -> list[int]:
     """The first date of each of `blocks` nearly equal runs of dates, leaving out the first run."""
     if len(dates) < blocks:
         raise NotEnoughHistoryError(f"a backtest needs {blocks} labelled dates, not {len(dates)}")

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.bands import ERROR_LIMITS
-from skyledger.functions.numbers import round_half_even
+from skyledger.functions.numbers import root_mean_square, round_half_even
 from skyledger.models.splits import split_by_row_quantile
 from skyledger.models.stages import PREDICTION
-from skyledger.operators.features import trainable_rows
+from skyledger.operators.features import city_series, trainable_rows
 from skyledger.runtime import small_frame
 from skyledger.schemas import TARGET
 
@@ -90,6 +90,28 @@ def full_predictions(scored: DataFrame, prediction: str = PREDICTION) -> DataFra
     return scored.select(*CONTEXT, predicted, "split").withColumn("prediction_error", error)
 
 
+def verifiable_rows(features: DataFrame, after: Column) -> DataFrame:
+    """The feature rows whose next calendar day, `forecast_date`, has a row and is past `after`."""
+    following = features.withColumn("forecast_date", F.lead("date").over(city_series()))
+    forecast_date = F.col("forecast_date")
+    return following.where((forecast_date == F.date_add("date", 1)) & (forecast_date > after))
+
+
+def errors_by_forecast_date(scored: DataFrame) -> DataFrame:
+    """Per `forecast_date`: the predictions' bias and error, next to that of expecting no change."""
+    error = F.col("error")
+    miss = F.abs(round_half_even(error, 2))
+    errors = scored.withColumn("error", F.col(PREDICTION) - F.col(TARGET))
+    return errors.groupBy("forecast_date").agg(
+        F.count("*").alias("n_forecasts"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        root_mean_square(error).alias("rmse"),
+        root_mean_square(F.col("avg_temp_c") - F.col(TARGET)).alias("rmse_no_change"),
+        *(F.count_if(miss <= limit).alias(f"within_{limit}deg") for limit in ERROR_LIMITS),
+    )
+
+
 def rank_importance(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
     """A model's features by descending importance, ties in their given order, with percentages."""
     total = sum(importances.values())

@@ -15,7 +15,7 @@ from skyledger.models.splits import Split, Splitter
 from skyledger.models.stages import number_sql
 from skyledger.operators.features import trainable_rows, unlabelled_rows
 from skyledger.operators.ranking import number_rows
-from skyledger.runtime import materialize, run_together
+from skyledger.runtime import is_broadcastable, materialize
 from skyledger.schemas import TARGET
 
 # The feature-table columns that models may use, in the order in which they see them.
@@ -73,7 +73,7 @@ class CityCodes:
     @classmethod
     def fit(cls, labelled: DataFrame) -> CityCodes:
         cities = labelled.select("city").distinct()
-        table = number_rows(cities, CITY_CODE, "city", start=0)
+        table = materialize(number_rows(cities, CITY_CODE, "city", start=0))
         return cls(table, table.count())
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -152,18 +152,18 @@ def select_features(features: DataFrame) -> tuple[str, ...]:
 def encode_features(features: DataFrame, carry: Sequence[str] = ()) -> EncodedFeatures:
     """Number the labelled cities and store the model columns, with those in `carry`."""
     names = select_features(features)
-    cities = CityCodes.fit(trainable_rows(features))
-    needed = features.select("city", "country", "date", TARGET, *names, *carry)
-    return EncodedFeatures(materialize(cities.encode(needed)), cities, (*names, CITY_CODE))
+    stored = materialize(features.select("city", "country", "date", TARGET, *names, *carry))
+    cities = CityCodes.fit(trainable_rows(stored))
+    rows = cities.encode(stored)
+    if not is_broadcastable(cities.table):
+        rows = materialize(rows)
+    return EncodedFeatures(rows, cities, (*names, CITY_CODE))
 
 
 def prepare_training_set(features: DataFrame, splitter: Splitter) -> TrainingSet:
     """Encode and split the feature table, and measure each feature on the training rows alone."""
-    split, encoded = run_together(
-        features.sparkSession,
-        lambda: splitter(trainable_rows(features)),
-        lambda: encode_features(features),
-    )
+    encoded = encode_features(features)
+    split = splitter(trainable_rows(encoded.rows))
     rows = trainable_rows(encoded.rows).withColumn("split", split.label())
     measured = measure_features(rows.where(F.col("split") == "train"), encoded.names)
     newest = unlabelled_rows(encoded.rows).drop(CITY_CODE)

@@ -1,6 +1,5 @@
 """Splitting labelled days by time, so that a model is tested on days after those it saw."""
 
-import datetime as dt
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.errors import NotEnoughHistoryError
+from skyledger.functions.times import date_of
 from skyledger.operators.ranking import number_rows
 
 TRAIN_SHARE = Fraction(4, 5)
@@ -18,20 +18,27 @@ TRAIN_SHARE = Fraction(4, 5)
 
 @dataclass(frozen=True)
 class Split:
-    """Training rows reach up to `date`, unless the split fell back on a (city, date) position."""
+    """Training rows reach up to `day`, unless the split fell back on a (city, day) position.
 
-    date: dt.date
+    Days are counted from 1970.
+    """
+
+    day: int
     train_rows: int
     test_rows: int
-    first_test_row: tuple[str, dt.date] | None = None
+    first_test_row: tuple[str, int] | None = None
 
     def __post_init__(self) -> None:
         if not self.train_rows or not self.test_rows:
             raise NotEnoughHistoryError(
-                f"splitting at {self.date} leaves {self.train_rows} training rows and "
+                f"the split leaves {self.train_rows} training rows and "
                 f"{self.test_rows} test rows; more days of history are needed"
             )
 
+    @property
+    def date(self) -> Column:
+        return date_of(self.day)
+
     @property
     def used_fallback(self) -> bool:
         return self.first_test_row is not None
@@ -41,7 +48,7 @@ class Split:
         if self.first_test_row is None:
             is_test = F.col("date") > self.date
         else:
-            city, date = self.first_test_row
+            city, date = self.first_test_row[0], date_of(self.first_test_row[1])
             is_test = (F.col("city") > city) | ((F.col("city") == city) & (F.col("date") >= date))
         return F.when(is_test, "test").otherwise("train")
 
@@ -49,13 +56,13 @@ class Split:
 Splitter = Callable[[DataFrame], Split]
 
 
-def rows_through_date(labelled: DataFrame) -> dict[dt.date, int]:
-    """For each date, in order, the rows on or before it. The calendar bounds the result's size."""
-    counts = sorted(labelled.groupBy("date").count().collect())
+def rows_through_day(labelled: DataFrame) -> dict[int, int]:
+    """For each day, in order, the rows on or before it. The calendar bounds the result's size."""
+    counts = sorted(labelled.groupBy(F.unix_date("date")).count().collect())
     if not counts:
         raise NotEnoughHistoryError("no row has a target; some city needs at least two days")
-    dates, sizes = zip(*counts, strict=True)
-    return dict(zip(dates, accumulate(sizes), strict=True))
+    days, sizes = zip(*counts, strict=True)
+    return dict(zip(days, accumulate(sizes), strict=True))
 
 
 def split_by_row_quantile(labelled: DataFrame, share: Fraction = TRAIN_SHARE) -> Split:
@@ -63,24 +70,24 @@ def split_by_row_quantile(labelled: DataFrame, share: Fraction = TRAIN_SHARE) ->
 
     If no row is later than that, the last rows in order of city and date are held out instead.
     """
-    through = rows_through_date(labelled)
+    through = rows_through_day(labelled)
     total = max(through.values())
     position = round(share * (total - 1))
-    date = next(date for date, rows in through.items() if rows > position)
-    if through[date] < total:
-        return Split(date, through[date], total - through[date])
+    day = next(day for day, rows in through.items() if rows > position)
+    if through[day] < total:
+        return Split(day, through[day], total - through[day])
 
     test_rows = max(1, math.floor((1 - share) * total))
     numbered = number_rows(labelled.select("city", "date"), "place", "city", "date", start=0)
-    first = numbered.where(F.col("place") == total - test_rows).first()
-    return Split(date, total - test_rows, test_rows, (first.city, first.date))
+    first = numbered.where(F.col("place") == total - test_rows).select("city", F.unix_date("date"))
+    return Split(day, total - test_rows, test_rows, tuple(first.first()))
 
 
 def split_by_distinct_dates(labelled: DataFrame, share: Fraction = TRAIN_SHARE) -> Split:
     """Cut `share` of the way through the distinct dates, however many rows each has."""
-    through = rows_through_date(labelled)
-    date = list(through)[math.floor(share * len(through))]
-    return Split(date, through[date], max(through.values()) - through[date])
+    through = rows_through_day(labelled)
+    day = list(through)[math.floor(share * len(through))]
+    return Split(day, through[day], max(through.values()) - through[day])
 
 
 def estimate_split_date(daily: DataFrame, share: Fraction = TRAIN_SHARE) -> DataFrame:

@@ -62,5 +62,5 @@ def _labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_split(labelled: DataFrame, split: splits.Split) -> DataFrame:
-    split_date = F.lit(split.date).alias("split_date")
+    split_date = split.date.alias("split_date")
     return labelled.select("city", "date", split.label().alias("split"), TARGET, split_date)

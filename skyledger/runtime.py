@@ -77,13 +77,14 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def partitions_for(spark: SparkSession, row_count: int, min_rows_per_task: int) -> int:
+def partitions_for(row_count: int, min_rows_per_task: int) -> int:
     """How many partitions suit an algorithm that passes over `row_count` rows many times.
 
-    Each pass pays a fixed price per task, so there is at most one per core, until tasks would grow
-    too large to cache.
+    Each pass pays a fixed price per task, so tasks grow in number and in size alike, until they
+    would be too large to cache. The cluster plays no part, so the same rows give the same model
+    anywhere.
     """
-    worthwhile = min(row_count // min_rows_per_task, spark.sparkContext.defaultParallelism)
+    worthwhile = math.ceil(math.sqrt(row_count / min_rows_per_task))
     return max(2, worthwhile, math.ceil(row_count / _MAX_ROWS_PER_CACHED_TASK))
 
 
@@ -92,10 +93,10 @@ def fits_at_once(spark: SparkSession, partitions: int) -> int:
     return max(1, 2 * spark.sparkContext.defaultParallelism // partitions)
 
 
-def pin_partitions(rows: DataFrame, partitions: int) -> DataFrame:
-    """Deal `rows` into even partitions whose content and order outlive any executor."""
+def pin_partitions(rows: DataFrame, partitions: int, key: Sequence[str]) -> DataFrame:
+    """Deal and sort `rows` by their unique `key`, into partitions that outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.repartition(partitions).checkpoint()
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key).drop(*key).checkpoint()
 
 
 @contextmanager

@@ -21,6 +21,11 @@ def date(number: int) -> dt.date:
     return FIRST_DAY + dt.timedelta(days=number - 1)
 
 
+def day_number(number: int) -> int:
+    """The same date as days since 1970."""
+    return (date(number) - dt.date(1970, 1, 1)).days
+
+
 def utc(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.UTC)
 

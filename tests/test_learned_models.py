@@ -1,21 +1,29 @@
 """Clusters and trees have no single right answer; they are held to laws and to held-out error."""
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from skyledger.errors import MissingInputError
 from skyledger.models.clusters import cluster_mean_regression, with_cluster_feature
 from skyledger.models.forecaster import Forecaster
+from skyledger.models.kmeans import SEEDING_ROWS, fit_kmeans
 from skyledger.models.preparation import CITY_CODE
 from skyledger.models.splits import split_by_row_quantile
-from skyledger.models.trees import random_forest
+from skyledger.models.trees import gradient_boosting, histogram_budget_mb, random_forest
 from skyledger.queries import model_inputs, models
 from skyledger.queries.model_inputs_sql import STANDARDIZED_MATRIX, TRAINING_MATRIX
+from skyledger.runtime import materialize, run_together
 from skyledger.schemas import TARGET
 from tests.brute_force import NAMES, best_cluster_cost, cluster_cost, in_key_order, rmse
 from tests.comparison import assert_same_rows, run_sql
 
+FITS = (cluster_mean_regression, random_forest, gradient_boosting)
+
 
 def assert_good_clusters(labels, statement, data_dir, count):
     matrix = run_sql(f"{statement} ORDER BY city, date", data_dir).to_pandas()
@@ -41,17 +49,20 @@ def test_a_cluster_predicts_the_mean_target_of_its_training_rows(spark, model_da
 
 
 @pytest.mark.parametrize("query", [models.random_forest, models.gradient_boosting])
-def test_trees_beat_naive_forecasts(spark, model_data, query):
-    scored = in_key_order(query(spark, model_data))
-    matrix = run_sql(f"{TRAINING_MATRIX} ORDER BY city, date", model_data).to_pandas()
-    scored["today"] = matrix.avg_temp_c
+def test_trees_beat_naive_forecasts_on_odd_rows(spark, learnable_data, query):
+    scored = in_key_order(query(spark, learnable_data))
+    matrix = run_sql(f"{TRAINING_MATRIX} ORDER BY city, date", learnable_data).to_pandas()
+    assert_better_than_naive(scored.assign(avg_temp_c=matrix.avg_temp_c))
+
+
+def assert_better_than_naive(scored):
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
-    assert rmse(train.prediction, train[TARGET]) < rmse(train.today, train[TARGET])
+    assert rmse(train.prediction, train[TARGET]) < rmse(train.avg_temp_c, train[TARGET])
     assert rmse(test.prediction, test[TARGET]) < rmse(train[TARGET].mean(), test[TARGET]) / 2
 
 
-def test_the_forest_relies_on_temperatures(spark, model_data):
-    ranked = models.forest_importance(spark, model_data).orderBy("rank").toPandas()
+def test_the_forest_relies_on_temperatures(spark, small_data):
+    ranked = models.forest_importance(spark, small_data).orderBy("rank").toPandas()
     assert sorted(ranked.feature) == sorted(NAMES)
     assert ranked.importance.is_monotonic_decreasing
     assert ranked.importance.sum() == pytest.approx(1)
@@ -60,19 +71,75 @@ def test_the_forest_relies_on_temperatures(spark, model_data):
 
 
 @pytest.fixture(scope="module")
-def training(spark, model_data):
-    return with_cluster_feature(model_inputs.training_set(spark, model_data, split_by_row_quantile))
+def training(spark, medium_data):
+    prepared = model_inputs.training_set(spark, medium_data, split_by_row_quantile)
+    return with_cluster_feature(prepared)
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, training):
+    """Each kind of model, fitted once on more than 5,000 rows and shared by the tests below."""
+    assert training.split.train_rows > 5000
+    regressors = run_together(spark, *(partial(fit, training) for fit in FITS))
+    return dict(zip(FITS, regressors, strict=True))
+
+
+@pytest.mark.parametrize("fit", [random_forest, gradient_boosting])
+def test_trees_beat_naive_forecasts(training, fitted, fit):
+    assert_better_than_naive(fitted[fit].predict(training.rows).toPandas())
+
+
+def test_the_ensembles_have_their_stated_shape(fitted):
+    groves = [stage for stage in fitted[random_forest].stages if hasattr(stage, "trees")]
+    assert sum(grove.getNumTrees for grove in groves) == 200
+    assert max(tree.depth for grove in groves for tree in grove.trees) == 10
+    for grove in groves:
+        assert (grove.getMinInstancesPerNode(), grove.getFeatureSubsetStrategy()) == (2, "all")
+    (boosted,) = (stage for stage in fitted[gradient_boosting].stages if hasattr(stage, "trees"))
+    assert (boosted.getNumTrees, boosted.getSubsamplingRate()) == (150, 0.8)
+    assert max(tree.depth for tree in boosted.trees) == 5
+    assert set(boosted.treeWeights[1:]) == {0.1 / 2}
+
+
+def test_larger_tasks_fill_more_histograms_in_each_pass():
+    assert [histogram_budget_mb(rows) for rows in (10_000, 300_000, 2_000_000)] == [32, 150, 256]
+
+
+@pytest.mark.parametrize("fit", [random_forest, gradient_boosting])
+def test_trees_do_not_depend_on_how_the_rows_are_partitioned(training, fit):
+    one, other = (
+        fit(replace(training, rows=training.rows.repartition(tasks)), trees=3, max_depth=4)
+        .predict(training.rows)
+        .select("city", "date", "prediction")
+        for tasks in (1, 7)
+    )
+    assert_same_rows(one, other, tolerance=1e-9)
+
+
+def test_all_ten_starts_settle_on_all_rows_in_shared_passes(spark):
+    axes = (F.randn(axis) + F.col("id") % 7 for axis in range(3))
+    rows = materialize(spark.range(4 * SEEDING_ROWS).select("id", *axes).toDF("id", "x", "y", "z"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "k-means")
+    starts = fit_kmeans(rows, ["x", "y", "z"], ["id"], 4 * SEEDING_ROWS, clusters=5)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("k-means")
+    assert len(starts) == 10 and all(start.converged for start in starts)
+    assert len(jobs) <= 3 * max(start.iterations for start in starts) + 5
+
+    points = rows.drop("id").toPandas().to_numpy()
+    for start in starts:
+        distances = ((points[:, None] - start.centres) ** 2).sum(axis=2)
+        assert distances.min(axis=1).sum() == pytest.approx(start.cost, rel=1e-3)
 
 
 @pytest.mark.parametrize("fit", [cluster_mean_regression, random_forest])
-def test_a_loaded_model_predicts_exactly_what_the_fitted_one_did(training, folder, fit):
-    regressor = fit(training)
+def test_a_loaded_model_predicts_exactly_what_the_fitted_one_did(training, fitted, folder, fit):
     with pytest.raises(MissingInputError):
         Forecaster.load(folder / "model")
-    Forecaster.of("Candidate", training, regressor).save(folder / "model")
+    Forecaster.of("Candidate", training, fitted[fit]).save(folder / "model")
     loaded = Forecaster.load(folder / "model")
 
     shown = ("city", "date", "prediction")
     predicted = loaded.predict(training.rows.drop(CITY_CODE, "kmeans_cluster"))
     assert loaded.name == "Candidate"
-    assert_same_rows(predicted.select(*shown), regressor.predict(training.rows).select(*shown))
+    assert_same_rows(predicted.select(*shown), fitted[fit].predict(training.rows).select(*shown))

@@ -3,7 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.runtime import materialize, run_together, shared_folder
+from skyledger.runtime import materialize, run_together, scratch_scope, shared_folder
+from skyledger.sources.location import Location
 
 
 def cluster_session(settings):
@@ -27,6 +28,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_releases_its_own_tables_and_no_others(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inner,) = run_together(spark, lambda: materialize(spark.range(3)))
+        assert inner.count() == 3
+    assert not any(Location(spark, path).exists() for path in inner.inputFiles())
+    assert outer.count() == 3
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_job_properties(spark):
     context, pool = spark.sparkContext, "spark.scheduler.pool"
     context.setLocalProperty(pool, "weather")
