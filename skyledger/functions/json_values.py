@@ -5,20 +5,38 @@ ignores whatever follows the first value. Here a document parses as a whole or n
 member is then checked for its type.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark has no per-call options for these, so they are set on whichever session parses.
+_PARSER_SETTINGS = {
+    # A wrongly typed member costs only its own field.
+    "spark.sql.json.enablePartialResults": "true",
+    # When an object repeats a member, take the last value instead of refusing the object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 
 def with_parsed_json(rows: DataFrame, text: str, parsed: str, shape: str = "variant") -> DataFrame:
-    """Add column `parsed`: `text` read as `shape`, or null unless it is one whole such value."""
-    # The text is parsed as the first of two array elements, which exposes trailing junk.
-    wrapped = F.concat(F.lit('{"pair":['), F.col(text), F.lit(",[]]}"))
+    """Add column `parsed`: `text` read as `shape`, or null unless it is one whole such value.
+
+    The shape is `variant` or `array<string>`.
+    """
+    for name, value in _PARSER_SETTINGS.items():
+        rows.sparkSession.conf.set(name, value)
+    # The text is parsed as the first of two array elements, which exposes trailing junk. The
+    # array's name and second element are a random seal, so no text can close the wrapper by itself.
+    seal = f"seal{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit(f'{{"{seal}":['), F.col(text), F.lit(f',["{seal}"]]}}'))
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
-    attempt = F.from_json(wrapped, f"pair array<{shape}>, corrupt string", options)
+    attempt = F.from_json(wrapped, f"{seal} array<{shape}>, corrupt string", options)
     # Filters cannot move below a generator, so later conditions do not parse the text again.
     once = rows.withColumn(parsed, F.explode(F.array(attempt)))
-    pair, corrupt = F.col(parsed)["pair"], F.col(parsed)["corrupt"]
-    return once.withColumn(parsed, F.when(corrupt.isNull() & (F.size(pair) == 2), F.get(pair, 0)))
+    pair, corrupt = F.col(parsed)[seal], F.col(parsed)["corrupt"]
+    is_sealed = F.get(pair, 1).try_cast("array<string>") == F.lit([seal])
+    return once.withColumn(parsed, F.when(corrupt.isNull() & is_sealed, F.get(pair, 0)))
 
 
 def member(value: Column, path: str) -> Column:

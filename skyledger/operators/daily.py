@@ -12,6 +12,7 @@ from skyledger.functions.numbers import (
     round_half_up,
 )
 from skyledger.operators.merging import first_per_key
+from skyledger.runtime import is_broadcastable
 
 # The columns of a clean reading that `daily_summary` needs.
 SUMMARY_INPUTS = (
@@ -55,9 +56,12 @@ def daily_figures() -> list[Column]:
 def summarise_touched_days(readings: DataFrame, touching: DataFrame) -> DataFrame:
     """`daily_summary` of just the city days that occur in `touching`.
 
-    Both sides are aggregated before they are joined, so a heavily polled city stays spread out.
+    A short list of days is broadcast, and no other reading is summarised. With a long one both
+    sides are aggregated before they are joined, so a heavily polled city stays spread out.
     """
     touched = touching.select(*schemas.DAY_KEY).distinct()
+    if is_broadcastable(touched):
+        return daily_summary(readings.join(F.broadcast(touched), touched.columns, "left_semi"))
     summaries = daily_summary(readings).join(touched, touched.columns, "left_semi")
     return summaries.select(*schemas.DAILY.names)
 

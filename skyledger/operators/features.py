@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions import indices
-from skyledger.schemas import TARGET
+from skyledger.schemas import DAY_KEY, TARGET
 
 LAGS = (1, 2, 3, 7)
 ROLLING_SIZES = (3, 7)
@@ -135,6 +135,19 @@ def latest_feature_rows(daily: DataFrame) -> DataFrame:
     return unlabelled_rows(build_features(recent_days(daily)))
 
 
+def days_in_reach(history: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The keys of the days that `affected_feature_rows` needs. Only keys are read and moved.
+
+    These are the rows that a revised day can affect, and those that their features look at in turn.
+    """
+    stored = history.select(*DAY_KEY, F.lit(False).alias("is_revised"))
+    keys = stored.union(revisions.select(*DAY_KEY, F.lit(True))).repartition("city")
+    days = keys.groupBy(*DAY_KEY).agg(F.max("is_revised").alias("is_revised"))
+    reach = city_series().rowsBetween(-LOOKBACK - 1, LOOKBACK + 1)
+    marked = days.withColumn("is_near", F.max("is_revised").over(reach))
+    return marked.where("is_near").select(*DAY_KEY)
+
+
 def affected_feature_rows(versions: DataFrame) -> DataFrame:
     """The feature rows that the `is_fresh` days of a merged history can have changed.
 

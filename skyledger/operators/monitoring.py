@@ -12,8 +12,8 @@ from skyledger.functions.times import MICROS_PER_HOUR, parse_iso_time, period_st
 from skyledger.operators.batches import (
     ExtraColumn,
     latest_batch_name,
-    loaded_batch_names,
     parse_batches,
+    waiting_batches,
 )
 from skyledger.operators.cleaning import incomplete_reason, time_parts
 from skyledger.operators.features import city_series
@@ -68,30 +68,30 @@ def silent_stations(readings: DataFrame, stations: DataFrame, hours: int = 24) -
     )
 
 
-def landing_file_audit(files: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Per name in the landing folder: ignored, loaded, broken or waiting, and if it is newest."""
-    loaded = loaded_batch_names(bronze).withColumn("is_loaded", F.lit(True))
-    settled = F.when(F.col("source_seq").isNull(), "ignored").when(F.col("is_loaded"), "loaded")
-    listed = (
-        files.join(loaded, "file_name", "left")
-        .withColumn("source_seq", batch_number("file_name"))
-        .withColumn("settled", settled)
-        .withColumn("content", F.when(F.col("settled").isNull(), F.col("content")))
+def landing_file_audit(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per name in the landing folder: ignored, loaded, broken or waiting, and if it is newest.
+
+    `loaded` lists the `file_name` of the batches in the raw table. Only the others are opened.
+    """
+    size = F.array_size("records")
+    unloaded = (
+        parse_batches(waiting_batches(files, loaded))
+        .select("file_name", size.alias("size"))
+        .groupBy("file_name")
+        .agg(F.every(F.col("size").isNotNull()).alias("is_whole"), F.sum("size").alias("size"))
     )
-    batches = (
-        parse_batches(listed)
-        .withColumn("records", F.array_size("members"))
-        .groupBy("file_name", "source_seq", "settled")
-        .agg(
-            F.every(F.col("records").isNotNull()).alias("is_whole"),
-            F.sum("records").alias("size"),
-        )
+    number = batch_number("file_name")
+    status = (
+        F.when(number.isNull(), "ignored")
+        .when(F.col("is_whole").isNull(), "loaded")
+        .when(F.col("is_whole"), "waiting")
+        .otherwise("broken")
     )
-    unsettled = F.when(F.col("is_whole"), "waiting").otherwise("broken")
-    return batches.select(
+    names = files.select("file_name").distinct()
+    return names.join(unloaded, "file_name", "left").select(
         "file_name",
-        "source_seq",
-        F.coalesce("settled", unsettled).alias("status"),
+        number.alias("source_seq"),
+        status.alias("status"),
         F.when(F.col("is_whole"), F.col("size")).alias("record_count"),
         F.col("file_name").eqNullSafe(latest_batch_name(files).scalar()).alias("is_newest"),
     )
@@ -99,21 +99,22 @@ def landing_file_audit(files: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def column_fill_report(bronze: DataFrame, columns: Sequence[ExtraColumn]) -> DataFrame:
     """For extra columns of the raw table: the first batch that filled each, and how full it is."""
-    if not columns:
-        layout = "column_name string, data_type string, first_seq long, filled_rows long"
-        return small_frame(bronze.sparkSession, [], f"{layout}, null_rows long")
-
-    def fill_of(column: ExtraColumn) -> Column:
-        is_filled = F.col("`" + column.name.replace("`", "``") + "`").isNotNull()
-        return F.struct(
-            F.lit(column.member).alias("column_name"),
-            F.lit(column.data_type).alias("data_type"),
+    listed = [(place, column.member, column.data_type) for place, column in enumerate(columns)]
+    layout = "place int, column_name string, data_type string"
+    names = small_frame(bronze.sparkSession, listed, layout)
+    flags = ", ".join(f"`{column.name.replace('`', '``')}` IS NOT NULL" for column in columns)
+    cells = f"posexplode(CAST(array({flags}) AS array<boolean>)) AS (place, is_filled)"
+    is_filled = F.col("is_filled")
+    fills = (
+        bronze.selectExpr("source_seq", cells)
+        .groupBy("place")
+        .agg(
             F.min(F.when(is_filled, F.col("source_seq"))).alias("first_seq"),
             F.count_if(is_filled).alias("filled_rows"),
             F.count_if(~is_filled).alias("null_rows"),
         )
-
-    return bronze.agg(F.array(*map(fill_of, columns)).alias("fills")).select(F.inline("fills"))
+    )
+    return names.join(fills, "place").drop("place")
 
 
 def recent_ingests(bronze: DataFrame, count: int = 5) -> DataFrame:
@@ -187,6 +188,23 @@ def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, cities and span of dates of each named table; null where it lacks the column."""
+
+    def extent(name: str, rows: DataFrame) -> DataFrame:
+        cities = F.count_distinct("city") if "city" in rows.columns else F.lit(None).cast("long")
+        date = F.col("date") if "date" in rows.columns else F.lit(None).cast("date")
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            cities.alias("city_count"),
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
+        )
+
+    return reduce(DataFrame.unionByName, (extent(*table) for table in tables.items()))
+
+
 def days_per_city(daily: DataFrame) -> DataFrame:
     """Each city's number of days and its first and last date."""
     return daily.groupBy("city").agg(

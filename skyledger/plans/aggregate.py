@@ -1,6 +1,7 @@
 """The aggregation jobs: maintain the daily history and the tables that are derived from it."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,12 @@ from skyledger.operators.daily import (
     summarise_touched_days,
 )
 from skyledger.operators.dashboard import filter_cities
-from skyledger.operators.features import affected_feature_rows, build_features
+from skyledger.operators.features import affected_feature_rows, build_features, days_in_reach
 from skyledger.operators.merging import latest_per_city, replace_rows, unseen_rows
 from skyledger.operators.monitoring import days_per_city, shortest_history
 from skyledger.runtime import materialize, run_together
-from skyledger.sources.exports import export_csv
+from skyledger.sources.exports import export_csv, export_dates
+from skyledger.sources.tables import Table, distinct_dates, is_on_dates
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,24 +43,54 @@ def refresh_gold(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
         lambda: fold_into_history(daily_summary(readings), warehouse),
         lambda: refresh_latest(readings, warehouse),
     )
-    return publish_history(warehouse)
+    daily = warehouse.daily.read()
 
+    def features() -> None:
+        report_coverage(daily, warehouse)
+        refresh_features(daily, warehouse, warehouse.coverage.read())
+        warehouse.export(warehouse.features)
+
+    def statistics() -> None:
+        refresh_city_stats(daily, warehouse)
+        warehouse.export(warehouse.city_stats)
 
-def publish_history(warehouse: Warehouse) -> DataFrame:
-    """Rebuild what is derived from the stored history, export the gold tables and return it."""
-    daily = warehouse.daily.read()
     run_together(
         warehouse.spark,
-        lambda: report_coverage(daily, warehouse),
-        lambda: refresh_features(daily, warehouse),
-        lambda: refresh_city_stats(daily, warehouse),
+        features,
+        statistics,
+        lambda: warehouse.export(warehouse.latest),
         lambda: export_csv(daily, warehouse.exports / warehouse.daily.name),
     )
-    derived = (warehouse.latest, warehouse.features, warehouse.city_stats)
-    run_together(warehouse.spark, *(partial(warehouse.export, table) for table in derived))
     return daily
 
 
+def update_derived_tables(touching: DataFrame, warehouse: Warehouse) -> None:
+    """Update and export what is derived from the history, after the days of `touching` changed.
+
+    Only their cities are summarised again, and only the dates within their reach are rewritten.
+    """
+    daily, key = warehouse.daily.read(), list(schemas.DAY_KEY)
+    revised = materialize(warehouse.daily.rows_near(touching).join(touching, key, "left_semi"))
+
+    def features() -> None:
+        affected = update_affected_features(daily, revised, warehouse)
+        table = warehouse.features
+        export_dates(table.read(), affected, warehouse.exports / table.name)
+
+    def statistics() -> None:
+        _update_cities(warehouse.city_stats, city_stats, daily, revised)
+        warehouse.export(warehouse.city_stats)
+
+    run_together(
+        warehouse.spark,
+        features,
+        statistics,
+        lambda: _update_cities(warehouse.coverage, days_per_city, daily, revised),
+        lambda: warehouse.export(warehouse.latest),
+        lambda: export_dates(daily, revised, warehouse.exports / warehouse.daily.name),
+    )
+
+
 def fold_into_history(days: DataFrame, warehouse: Warehouse) -> None:
     """Keep the fullest version of each city's day, rewriting only the dates among `days`.
 
@@ -79,15 +111,21 @@ def refresh_latest(readings: DataFrame, warehouse: Warehouse) -> None:
     log.info("latest readings: %d cities", warehouse.latest.overwrite(latest_per_city(readings)))
 
 
-def refresh_features(daily: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Overwrite the feature table and return its rows. While none has a target, write nothing."""
+def refresh_features(
+    daily: DataFrame, warehouse: Warehouse, coverage: DataFrame | None = None
+) -> DataFrame:
+    """Overwrite the feature table and return its rows. While none has a target, write nothing.
+
+    The rows are written as they leave the per-city window. `coverage` saves counting them first.
+    """
     features = build_features(daily)
-    days, cities = daily.agg(F.count("*"), F.count_distinct("city")).first()
+    coverage = days_per_city(daily) if coverage is None else coverage
+    days, cities = coverage.agg(F.coalesce(F.sum("n_days"), F.lit(0)), F.count("*")).first()
     log.info("features: %d rows, %d of them labelled", days, days - cities)
     if days == cities:
         log.warning("the feature table was not written: no city has two days yet")
         return features
-    warehouse.features.overwrite(features)
+    warehouse.features.overwrite_unpartitioned(features)
     return warehouse.features.read()
 
 
@@ -122,13 +160,30 @@ def update_affected_features(
 ) -> DataFrame:
     """Upsert the feature rows that new or revised daily rows can affect, and return them.
 
-    `history` is the daily table before `revisions`. Only the series of revised cities are sorted,
-    and only dates with an affected row are rewritten. A missing feature table is built first.
+    `history` is the daily table with or without `revisions`. Its keys tell which days are needed,
+    full rows are read for those alone, and only dates with an affected row are rewritten. A feature
+    table that is missing or not yet partitioned by date is built that way first.
     """
-    table = warehouse.features_by_date
-    if not table.exists():
-        table.overwrite(build_features(history))
-    merged = accumulate_daily(filter_cities(history, revisions), revisions)
+    if not warehouse.features.is_partitioned():
+        warehouse.features.overwrite(build_features(history))
+    needed = materialize(days_in_reach(filter_cities(history, revisions), revisions))
+    near = history.where(is_on_dates(distinct_dates(needed)))
+    merged = accumulate_daily(near.join(needed, needed.columns, "left_semi"), revisions)
+    merged = merged.select(*history.columns, "is_fresh")
     affected = materialize(affected_feature_rows(merged))
-    table.merge(affected, _replace_days)
+    warehouse.features.merge(affected, _replace_days)
     return affected
+
+
+def _update_cities(
+    table: Table, summarise: Callable[[DataFrame], DataFrame], daily: DataFrame, revised: DataFrame
+) -> None:
+    """Replace the rows of the revised cities in a per-city table, or build it if it is missing."""
+
+    def replace_cities(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return unseen_rows(revised, stored, ["city"]).unionByName(fresh)
+
+    if table.exists():
+        table.merge(summarise(filter_cities(daily, revised)), replace_cities)
+    else:
+        table.overwrite(summarise(daily))

@@ -84,6 +84,8 @@ BRONZE = StructType(
 # The stored raw table also notes each record's place in its file, which settles ties in cleaning.
 STORED_BRONZE = StructType(BRONZE.fields + _fields(IntegerType(), "source_position"))
 
+BATCH_NAME = StructType(_fields(StringType(), "file_name"))
+
 WHOLE_NUMBER_MEASURES = (
     "humidity",
     "cloud_cover_pct",

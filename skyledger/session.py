@@ -15,10 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoints of training rows are removed once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A wrongly typed JSON member costs only its own field.
-    "spark.sql.json.enablePartialResults": "true",
-    # When a JSON object repeats a member, take the last value instead of refusing the object.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.runtime import small_frame, unique_id
 from skyledger.sources.location import Location
-from skyledger.sources.tables import counted
+from skyledger.sources.tables import counted, distinct_dates, is_on_dates
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +40,24 @@ def export_csv(rows: DataFrame, folder: Location) -> int:
     return row_count()
 
 
+def export_dates(table: DataFrame, changed: DataFrame, folder: Location) -> None:
+    """Bring an export up to date after the dates of `changed` have changed in `table`.
+
+    The export gets a subfolder per date, and only those of the changed dates are written again. One
+    that is missing or still flat is written in full, once.
+    """
+    is_dated = any(name.startswith("day=") for name in folder.child_names())
+    rows = table.where(is_on_dates(distinct_dates(changed))) if is_dated else table
+    folder.claim()
+    writer = rows.withColumn("day", rows["date"]).write.partitionBy("day").options(**CSV_DIALECT)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if is_dated else "static")
+    writer.csv(folder.path, mode="overwrite")
+
+
 def read_csv_export(folder: Location, schema: StructType) -> DataFrame:
     """Read an export back without loss; one that was skipped reads as empty."""
     if not folder.exists():
         return small_frame(folder.spark, [], schema)
     # Spark takes a quoted "" for null unless the null marker is some text that never occurs.
     reader = folder.spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=unique_id())
-    return reader.csv(folder.path, schema)
+    return reader.csv(folder.path, schema, recursiveFileLookup=True)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -24,7 +24,7 @@ class LandingFolder:
 
     A batch is either one file holding a JSON array, or a subfolder of JSON Lines files as
     `write_batch` leaves it. Each file of a subfolder appears as a JSON array under the subfolder's
-    name, so ingest jobs treat both kinds alike. A file of zero bytes has not landed yet.
+    name, so ingest jobs treat both kinds alike.
     """
 
     def __init__(self, location: Location) -> None:
@@ -33,11 +33,17 @@ class LandingFolder:
 
     def files(self) -> DataFrame:
         """The files now in the folder. One is opened only if a query needs its content."""
-        return self._scan(self._spark.read)
+        scan = self._scan(self._spark.read)
+        found = scan.select(self._inner_path("_metadata.file_path"), "content")
+        # Spark lists files of zero bytes, but its scan passes over them.
+        listed = small_frame(self._spark, [(path,) for path in scan.inputFiles()], "url string")
+        empty = listed.select(self._inner_path("url")).join(found, "path", "left_anti")
+        return _as_batches(found.unionByName(empty.withColumn("content", F.lit(b""))))
 
     def stream(self) -> DataFrame:
-        """The files as a stream, each delivered once."""
-        return self._scan(self._spark.readStream.options(**FOLDER_STREAM_OPTIONS))
+        """The files as a stream, each delivered once. One of zero bytes is not delivered."""
+        scan = self._scan(self._spark.readStream.options(**FOLDER_STREAM_OPTIONS))
+        return _as_batches(scan.select(self._inner_path("_metadata.file_path"), "content"))
 
     def write_batch(self, observations: DataFrame, now: dt.datetime | None = None) -> Load:
         """Land observations as the newest batch, numbered by its UTC time, and read it back."""
@@ -47,10 +53,6 @@ class LandingFolder:
         hidden = self.location / f"_arriving-{unique_id()}"
         writer = records.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
         writer.json(hidden.path, compression="none", encoding="UTF-8", ignoreNullFields=False)
-        if not row_count():
-            # An empty batch needs a blank line, or it would look as if it had not landed yet.
-            blank_line = small_frame(self._spark, [("",)], "line string")
-            blank_line.write.mode("append").text(hidden.path, compression="none")
         hidden.rename(target)
         reader = self._spark.read.schema(schemas.OBSERVATION).option("timeZone", "UTC")
         return Load(reader.json(target.path, mode="FAILFAST"), row_count())
@@ -67,15 +69,20 @@ class LandingFolder:
         if not self.location.exists():
             raise MissingInputError(f"landing folder {self.location} does not exist")
         reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        files = reader.option("recursiveFileLookup", True).load(self.location.path)
+        return reader.option("recursiveFileLookup", True).load(self.location.path)
+
+    def _inner_path(self, url: str) -> Column:
         # Names come from file metadata, which lets Spark skip the files that a filter rules out.
-        inner_path = F.substring_index("_metadata.file_path", f"{self.location.url_path}/", -1)
-        encoded_name = F.substring_index(inner_path, "/", 1)
-        text = F.col("content").cast("string")
-        lines = F.replace(F.btrim(text, F.lit("\n")), F.lit("\n"), F.lit(","))
-        return files.select(
-            F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.when(inner_path.contains("/"), F.concat(F.lit("["), lines, F.lit("]")))
-            .otherwise(text)
-            .alias("content"),
-        )
+        return F.substring_index(url, f"{self.location.url_path}/", -1).alias("path")
+
+
+def _as_batches(files: DataFrame) -> DataFrame:
+    encoded_name = F.substring_index("path", "/", 1)
+    text = F.col("content").cast("string")
+    lines = F.replace(F.btrim(text, F.lit("\n")), F.lit("\n"), F.lit(","))
+    return files.select(
+        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.when(F.col("path").contains("/"), F.concat(F.lit("["), lines, F.lit("]")))
+        .otherwise(text)
+        .alias("content"),
+    )

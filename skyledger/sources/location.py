@@ -35,6 +35,11 @@ class Location:
         """The absolute, percent-encoded path, as it appears in Spark's file metadata."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().getRawPath()
 
+    @property
+    def qualified(self) -> str:
+        """The path with its file system, which means the same to any session."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

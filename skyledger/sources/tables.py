@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,15 +31,24 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     return observed, lambda: observation.get["rows"]
 
 
-def distinct_dates(rows: DataFrame) -> list[dt.date]:
-    """The sorted dates of `rows`. The calendar bounds their number, however large the table."""
-    return sorted(row.date for row in rows.select("date").distinct().collect())
+def distinct_dates(rows: DataFrame) -> list[str]:
+    """The dates of `rows`; the calendar bounds their number, however large the table.
+
+    They are text, because Spark's dates reach beyond the years that a Python date can hold.
+    """
+    return [text for (text,) in rows.select("date").distinct().selectExpr("string(date)").collect()]
+
+
+def is_on_dates(dates: Sequence[str]) -> Column:
+    """Whether a row's `date` is one of these, as a filter that prunes partitions and files."""
+    listed = ", ".join(f"DATE '{date}'" for date in dates)
+    return F.expr(f"date IN ({listed})") if dates else F.lit(False)
 
 
 class Table:
     """A table that is written as a whole. With a declared schema it reads as empty while absent."""
 
-    _partition_by: str | None = None
+    _by_date = False
 
     def __init__(self, location: Location, schema: StructType | None = None) -> None:
         self.location = location
@@ -53,6 +61,9 @@ class Table:
     def exists(self) -> bool:
         return self.location.is_committed() or self._installing.exists()
 
+    def is_partitioned(self) -> bool:
+        return any(name.startswith("date=") for name in self.location.child_names())
+
     def read(self) -> DataFrame:
         """The table's rows. A merge that was stopped while installing reads as finished."""
         if self._installing.exists():
@@ -62,7 +73,7 @@ class Table:
     def overwrite(self, rows: DataFrame) -> int:
         """Replace rows and schema by a result derived from other tables; return the row count."""
         self._finish_interrupted()
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")
+        return self._write(rows, "overwrite", self._by_date, partitionOverwriteMode="static")
 
     def merge(self, incoming: DataFrame, combine: Combine) -> DataFrame:
         """Replace the stored rows that `incoming` can affect by `combine(stored, incoming)`.
@@ -103,44 +114,53 @@ class Table:
             self._install(self._spark.read.parquet(self._staged.path))
 
     def _install(self, staged: DataFrame) -> None:
-        self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(staged, "overwrite", self._by_date, partitionOverwriteMode="dynamic")
         self._installing.rename(self._staged / "_INSTALLED")
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, by_date: bool, **options: str) -> int:
         self.location.claim()
         rows = self._own_columns(rows)
-        if self._partition_by:
-            # Rebalancing packs quiet partitions into one task and splits a busy one over many.
-            rows = rows.hint("rebalance", self._partition_by)
-        rows, row_count = counted(rows)
-        rows.write.options(**options).parquet(self.location.path, mode, self._partition_by)
+        # Rebalancing packs quiet dates into one task and splits a busy one over many.
+        rows, row_count = counted(rows.hint("rebalance", "date") if by_date else rows)
+        if by_date:
+            rows = rows.sortWithinPartitions("date", "city")
+        rows.write.options(**options).parquet(self.location.path, mode, "date" if by_date else None)
         self.location.mark_committed()
         return row_count()
 
 
 class DatedTable(Table):
-    """A table partitioned by `date`. Merges read and rewrite only the dates that receive rows."""
+    """A table partitioned by `date`. Merges read and rewrite only the dates that receive rows.
 
-    _partition_by = "date"
+    Each file is sorted by `city`, so that a read for a few cities can skip most of it.
+    """
+
+    _by_date = True
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file; return how many."""
         self._finish_interrupted()
-        return self._write(rows, "append")
+        return self._write(rows, "append", by_date=True)
 
-    def replace_dates(self, rows: DataFrame) -> int:
-        """Replace the dates that occur in `rows`, a result derived from other tables."""
+    def overwrite_unpartitioned(self, rows: DataFrame) -> int:
+        """`overwrite` without the shuffle by date. Until the next `overwrite` it takes no merge."""
         self._finish_interrupted()
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(rows, "overwrite", by_date=False, partitionOverwriteMode="static")
+
+    def rows_of_cities_near(self, incoming: DataFrame) -> DataFrame:
+        """`rows_near`, narrowed in the scan to the range of cities that `incoming` has."""
+        first, last = incoming.agg(F.min("city"), F.max("city")).first()
+        return self.rows_near(incoming).where(F.col("city").between(F.lit(first), F.lit(last)))
 
     def rows_near(self, incoming: DataFrame) -> DataFrame:
         """The stored rows of the dates in `incoming`. No other partition is even listed."""
         self._finish_interrupted()
-        partitions = (self.location / f"date={day}" for day in distinct_dates(incoming))
-        paths = [partition.path for partition in partitions if partition.exists()]
+        stored = {name for name in self.location.child_names() if name.startswith("date=")}
+        wanted = {f"date={date}" for date in distinct_dates(incoming)} if stored else set()
+        paths = [(self.location / name).path for name in sorted(stored & wanted)]
         schema = self.schema or incoming.schema
         if not paths:
             return small_frame(self._spark, [], schema)
@@ -148,7 +168,7 @@ class DatedTable(Table):
         return reader.parquet(*paths).select(*schema.names)
 
     def _with_staged(self, staged: DataFrame) -> DataFrame:
-        untouched = self._read_installed().where(~F.col("date").isin(distinct_dates(staged)))
+        untouched = self._read_installed().where(~is_on_dates(distinct_dates(staged)))
         return staged.unionByName(untouched)
 
 
@@ -172,23 +192,32 @@ class LogTable:
         self.name = location.name
         self.schema = schema
         self._spark = location.spark
+        self._receipts = location / "_committed"
 
     def exists(self) -> bool:
-        return bool(self._committed_loads())
+        return bool(self.load_ids())
+
+    def load_ids(self) -> list[str]:
+        """The committed loads. Two listings settle all but those whose writer stopped midway."""
+        names = (name.partition("load=") for name in self.location.child_names())
+        receipts = set(self._receipts.child_names())
+        loads = (load_id for prefix, _, load_id in names if not prefix)
+        return [each for each in loads if each in receipts or self._folder(each).is_committed()]
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> Load:
-        folder = self.location / f"load={load_id or unique_id()}"
-        reader = self._spark.read.schema(rows.schema)
+        load_id = load_id or unique_id()
+        folder, reader = self._folder(load_id), self._spark.read.schema(rows.schema)
         if folder.is_committed():
-            stored = reader.parquet(folder.path)
-            return Load(stored, stored.count())
-        rows, row_count = counted(rows)
-        rows.write.mode("overwrite").parquet(folder.path)
+            row_count = reader.parquet(folder.path).count
+        else:
+            rows, row_count = counted(rows)
+            rows.write.mode("overwrite").parquet(folder.path)
+        (self._receipts / load_id).touch()
         return Load(reader.parquet(folder.path), row_count())
 
-    def read(self, all_columns: bool = False) -> DataFrame:
-        """The declared columns, or with `all_columns` every column that any load has."""
-        loads = self._committed_loads()
+    def read(self, all_columns: bool = False, loads: Sequence[str] | None = None) -> DataFrame:
+        """The declared columns, or `all_columns` that any load has, of the given `loads` or all."""
+        loads = [self._folder(each).path for each in (self.load_ids() if loads is None else loads)]
         if not loads:
             if self.schema is None:
                 raise MissingInputError(f"table {self.location} has not been written yet")
@@ -207,6 +236,5 @@ class LogTable:
         reader = self._spark.readStream.options(**FOLDER_STREAM_OPTIONS)
         return reader.schema(self.schema or self.read().schema).parquet(self.location.path)
 
-    def _committed_loads(self) -> list[str]:
-        folders = (self.location / name for name in self.location.child_names())
-        return [folder.path for folder in folders if folder.is_committed()]
+    def _folder(self, load_id: str) -> Location:
+        return self.location / f"load={load_id}"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.runtime import run_together, scratch_folder
+from skyledger.sources.catalog import Namespace
 from skyledger.sources.exports import export_csv
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.location import Location
@@ -18,10 +19,14 @@ log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """Names the tables and folders that the jobs share. Each is created by its first write."""
+    """Names the tables and folders that the jobs share. Each is created by its first write.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With a `namespace`, the refreshes and streams also keep the tables there under their names.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None) -> None:
         self.spark = spark
+        self.namespace = None if namespace is None else Namespace(spark, namespace)
         self.root = folder = Location(spark, root)
 
         self.landing = LandingFolder(folder / "landing")
@@ -34,6 +39,7 @@ class Warehouse:
         self.rejected_records = Table(folder / "quarantine_records")
 
         self.bronze = LogTable(folder / "bronze_weather_raw", schemas.STORED_BRONZE)
+        self.loaded_batches = LogTable(folder / "bronze_loaded_batches", schemas.BATCH_NAME)
         self.silver = DatedTable(folder / "silver_weather_clean", schemas.SILVER)
         self.daily = DatedTable(folder / "gold_weather_daily", schemas.DAILY)
         self.daily_by_country = DatedTable(folder / "gold_daily_by_country", schemas.DAILY)
@@ -41,10 +47,7 @@ class Warehouse:
         self.latest = Table(folder / "gold_weather_latest", schemas.SILVER)
         self.coverage = Table(folder / "gold_history_coverage")
         self.city_stats = Table(folder / "gold_city_stats")
-        # A rebuild writes features as they leave the per-city window, which saves a shuffle.
-        # Updating them in place needs the second layout.
-        self.features = Table(folder / "gold_ml_features")
-        self.features_by_date = DatedTable(folder / "gold_ml_features_by_date")
+        self.features = DatedTable(folder / "gold_ml_features")
 
         self.training_runs = LogTable(folder / "gold_ml_runs")
         self.metrics = Table(folder / "gold_ml_metrics")
@@ -65,21 +68,36 @@ class Warehouse:
         bronze: DataFrame | None = None,
         silver: DataFrame | None = None,
         daily: DataFrame | None = None,
+        namespace: str | None = None,
     ) -> Warehouse:
         """A warehouse that lasts until the application ends, holding copies of the given layers."""
-        warehouse = cls(spark, scratch_folder(spark).path)
+        warehouse = cls(spark, scratch_folder(spark).path, namespace)
         layers = {warehouse.bronze: bronze, warehouse.silver: silver, warehouse.daily: daily}
         copies = (partial(table.append, rows) for table, rows in layers.items() if rows is not None)
         run_together(spark, *copies)
         return warehouse
 
-    def register_views(self) -> list[str]:
-        """Make the tables that exist now available to Spark SQL, and return their names."""
+    def layers(self) -> tuple[Table | LogTable, ...]:
+        """The tables that reports read, from the raw records to the forecast."""
+        data = (self.bronze, self.silver, self.daily, self.latest, self.features, self.city_stats)
+        scores = (self.holdout_predictions, self.full_predictions, self.forecast)
+        return (*data, *scores, self.metrics, self.importance)
+
+    def existing_tables(self) -> list[Table | LogTable]:
         tables = (value for value in vars(self).values() if isinstance(value, Table | LogTable))
-        existing = [table for table in tables if table.exists()]
-        for table in existing:
+        return [table for table in tables if table.exists()]
+
+    def register_views(self) -> None:
+        """Make the tables that exist now available to this session's SQL, as temporary views."""
+        for table in self.existing_tables():
             table.read().createOrReplaceTempView(table.name)
-        return [table.name for table in existing]
+
+    def update_catalog(self) -> None:
+        """Let the namespace, if there is one, show each table's present columns and partitions."""
+        if self.namespace:
+            self.namespace.create(self.root)
+            entries = (partial(self.namespace.register, table) for table in self.existing_tables())
+            run_together(self.spark, *entries)
 
     def export(self, table: Table) -> int:
         """Export a table as CSV under its own name; a missing or empty one is skipped."""

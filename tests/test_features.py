@@ -2,6 +2,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators.daily import accumulate_daily
 from skyledger.operators.features import build_features, latest_feature_rows, unlabelled_rows
@@ -57,12 +58,25 @@ def test_updating_affected_rows_gives_the_rebuilt_table(spark, warehouse):
     with_gap = (day(n, float(n)) for n in range(1, 21) if n != 5)
     history = daily(spark, *with_gap, day(5, city="Birch"))
     revisions = daily(spark, day(5, -9.0), day(18, sample_count=1), day(5, city="Cedar"))
-    warehouse.features_by_date.overwrite(build_features(history))
-    untouched = stored_files(warehouse.features_by_date, date(13))
+    warehouse.features.overwrite(build_features(history))
+    untouched = stored_files(warehouse.features, date(13))
     rebuilt = build_features(accumulate_daily(history, revisions).drop("is_fresh"))
 
     for _ in range(2):
         affected = update_affected_features(history, revisions, warehouse)
         assert values(affected.where("city = 'Alder'"), "date") == [date(n) for n in range(4, 13)]
-        assert_same_rows(warehouse.features_by_date.read().select(*rebuilt.columns), rebuilt)
-    assert untouched < stored_files(warehouse.features_by_date)
+        assert_same_rows(warehouse.features.read().select(*rebuilt.columns), rebuilt)
+    assert untouched < stored_files(warehouse.features)
+
+
+def test_an_update_reads_full_rows_only_within_its_reach(spark, warehouse):
+    history = daily(spark, *(day(5 * n, float(n)) for n in range(1, 40)))
+    warehouse.features.overwrite(build_features(history))
+    warehouse.daily.append(history)
+    is_near = F.col("date").between(date(5 * 12), date(5 * 28))
+    guarded = F.when(is_near, F.col("avg_temp_c")).otherwise(F.raise_error(F.col("city")))
+    stored = warehouse.daily.read().withColumn("avg_temp_c", guarded)
+    revision = daily(spark, day(5 * 20, -9.0))
+    affected = update_affected_features(stored, revision, warehouse)
+    rebuilt = build_features(accumulate_daily(history, revision).drop("is_fresh"))
+    assert_same_rows(affected, rebuilt.where(F.col("date").between(date(5 * 19), date(5 * 27))))

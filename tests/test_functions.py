@@ -143,6 +143,7 @@ def test_an_edge_belongs_to_the_higher_band_but_an_error_limit_to_the_lower(spar
 def test_a_document_parses_only_if_it_is_one_whole_json_value(spark):
     # Deliberately corrupted JSON, made up for the test.
     broken = [None, "", " ", '{"a": 1', '{"a": 1} x', "{} {}", "{},{}", "{}]", "{'a': 1}", "<html>"]
+    broken += ["{},[]]} junk", '{},[]],"x":[1', '1],"pair":[{}']
     not_objects = ["[]", "[{}]", "null", "3", '"{}"']
     objects = ["{}", ' \n{"a": [1, {"b": "}"}]}\n']
     rows = small_frame(spark, [(text,) for text in broken + not_objects + objects], "text string")
@@ -151,6 +152,14 @@ def test_a_document_parses_only_if_it_is_one_whole_json_value(spark):
     assert set(values(parsed.where(json_values.is_object(F.col("value"))), "text")) == set(objects)
 
 
+def test_a_repeated_member_parses_in_any_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    rows = small_frame(session, [('{"x": 1, "x": 2}',)], "text string")
+    parsed = json_values.with_parsed_json(rows, "text", "value")
+    assert parsed.select(F.to_json("value")).first()[0] == '{"x":2}'
+
+
 def test_only_json_numbers_are_numbers(spark):
     expected = {"12": 12.0, "-0.25": -0.25, "1e3": 1000.0, "9" * 25: float("9" * 25)}
     expected |= dict.fromkeys(['"12.5"', '"NaN"', "true", "null", "[1]", "{}"])

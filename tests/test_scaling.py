@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.batches import latest_batch
+from skyledger.operators.batches import latest_batch, waiting_batches
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.features import build_features
 from skyledger.operators.lookup import join_dimension
-from skyledger.operators.responses import flatten_payloads, screen_responses
+from skyledger.operators.responses import decode_weather_code, flatten_payloads, screen_responses
 from skyledger.queries import dashboard, features, history, model_inputs, models
+from skyledger.runtime import small_frame
 from skyledger.sources.inputs import Inputs
-from tests.builders import daily, date, day
+from tests.builders import daily, date, day, values
 from tests.comparison import assert_same_rows
 
 
@@ -58,6 +59,15 @@ def test_each_answer_is_parsed_once(spark, small_data, plan_of):
     assert plan_of(flatten_payloads(screened, data.weather_codes)).count("from_json") == 1
 
 
+def test_a_large_code_dictionary_is_not_broadcast(spark, configure):
+    rows = spark.range(5).selectExpr("double(id) AS weather_code")
+    codes = spark.range(3).selectExpr("id AS code", "'Known' AS description")
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    decoded = decode_weather_code(rows, codes)
+    assert "SortMergeJoin" in decoded._jdf.queryExecution().executedPlan().toString()
+    assert values(decoded, "weather_desc") == ["Code 3", "Code 4", "Known", "Known", "Known"]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -80,13 +90,15 @@ def test_a_merge_reads_only_the_dates_that_it_touches(spark, warehouse):
     assert f"date={date(2)}" in path
 
 
-def test_finding_the_newest_batch_opens_no_other_file(warehouse, tmp_path, configure):
+def test_finding_new_batches_opens_no_other_file(spark, warehouse, tmp_path, configure):
     folder = tmp_path / "warehouse" / "landing"
     folder.mkdir(parents=True)
     (folder / "weather_latest1.json").write_text(f"[{' ' * 100}]")
     (folder / "weather_latest2.json").write_text("[]")
     configure("spark.sql.sources.binaryFile.maxLength", "10")
     assert latest_batch(warehouse.landing.files()).collect() == [("weather_latest2.json", "[]")]
+    loaded = small_frame(spark, [("weather_latest1.json",)], "file_name string")
+    assert values(waiting_batches(warehouse.landing.files(), loaded), "content") == ["[]"]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
