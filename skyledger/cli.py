@@ -11,6 +11,7 @@ from skyledger.models.outlook import forecast_days_ahead
 from skyledger.models.suites import SUITE_A, SUITE_B
 from skyledger.operators import dashboard, monitoring
 from skyledger.plans import refresh
+from skyledger.plans.ingest import loaded_batches
 from skyledger.plans.train import train_and_publish
 from skyledger.runtime import unique_id
 from skyledger.session import build_session
@@ -33,7 +34,15 @@ VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "gaps": lambda stored: monitoring.history_gaps(stored.daily.read()),
     "losses": lambda stored: monitoring.cleaning_losses(stored.bronze.read()),
     "landing": lambda stored: monitoring.landing_file_audit(
-        stored.landing.files(), stored.bronze.read()
+        stored.landing.files(), loaded_batches(stored)
+    ),
+}
+
+CITY_VIEWS: dict[str, Callable[[Warehouse, Sequence[str]], DataFrame]] = {
+    "history": lambda stored, cities: dashboard.city_history(stored.daily.read(), cities),
+    "compare": lambda stored, cities: dashboard.pivot_city_trend(stored.daily.read(), cities),
+    "predictions": lambda stored, cities: dashboard.prediction_series(
+        stored.full_predictions.read(), cities
     ),
 }
 
@@ -43,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
-        options.command(Warehouse(build_session(), options.warehouse), options)
+        options.command(Warehouse(build_session(), options.warehouse, options.namespace), options)
     except InputError as error:
         raise SystemExit(f"skyledger: {error}") from error
 
@@ -69,10 +78,20 @@ def _rebuild(warehouse: Warehouse, _options: argparse.Namespace) -> None:
 
 def _train(warehouse: Warehouse, options: argparse.Namespace) -> None:
     train_and_publish(warehouse.features.read(), SUITES[options.suite], warehouse)
+    warehouse.update_catalog()
 
 
 def _show(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    VIEWS[options.view](warehouse).show(options.rows, truncate=40)
+    if options.view in CITY_VIEWS:
+        cities = options.city or dashboard.first_cities(warehouse.daily.read())
+        view = CITY_VIEWS[options.view](warehouse, cities)
+    else:
+        view = VIEWS[options.view](warehouse)
+        if options.city and "city" not in view.columns:
+            raise InputError(f"the view {options.view} is not by city")
+        if options.city:
+            view = dashboard.filter_cities(view, options.city)
+    view.show(options.rows, truncate=40)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -87,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: Callable, summary: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary)
         subparser.add_argument("--warehouse", required=True, help="root folder of the tables")
+        subparser.add_argument("--namespace", help="catalog namespace in which to name the tables")
         subparser.set_defaults(command=command)
         return subparser
 
@@ -104,7 +124,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--run-id", default=unique_id(), help="repeat an id to resume a run")
     for subparser in (whole, train):
         subparser.add_argument("--suite", choices=SUITES, default=SUITE_A.name)
-    show.add_argument("view", choices=VIEWS)
+    show.add_argument("view", choices=[*VIEWS, *CITY_VIEWS])
+    show.add_argument("--city", action="append", help="show this city; may be given several times")
     sql.add_argument("statement")
     for subparser in (show, sql):
         subparser.add_argument("--rows", type=int, default=20, help="how many rows to print")

@@ -11,6 +11,7 @@ from skyledger.operators.features import city_series
 from skyledger.operators.merging import latest_per_city
 from skyledger.operators.ranking import number_rows, rank_rows
 from skyledger.operators.responses import live_snapshots
+from skyledger.schemas import DAY_KEY
 
 COMPARED_CITIES = 5
 LIVE_CITIES = 9
@@ -65,10 +66,23 @@ def daily_trend(daily: DataFrame) -> DataFrame:
     return rank_rows(shown, "day_number", by="date", dense=True).orderBy("date", "city")
 
 
-def city_history(rows: DataFrame, city: str) -> DataFrame:
-    """One city's rows, numbered in date order."""
+def first_cities(rows: DataFrame, count: int = COMPARED_CITIES) -> list[str]:
+    """The first few cities by name, which a view shows until others are chosen."""
+    return [row.city for row in rows.select("city").distinct().orderBy("city").take(count)]
+
+
+def city_history(rows: DataFrame, cities: Sequence[str]) -> DataFrame:
+    """The chosen cities' rows, numbered per city in date order."""
     position = F.row_number().over(city_series()).cast("long")
-    return filter_cities(rows, [city]).withColumn("position", position).orderBy("position")
+    return filter_cities(rows, cities).withColumn("position", position).orderBy("city", "position")
+
+
+def city_details(daily: DataFrame, predictions: DataFrame, cities: Sequence[str]) -> DataFrame:
+    """`city_history` with each day's stored prediction and error band; null where there is none."""
+    shown = ("split", "target_next_temp", "predicted_temp", "abs_error", "error_band")
+    predicted = with_error_band(filter_cities(predictions, cities)).select(*DAY_KEY, *shown)
+    days = city_history(daily.join(predicted, list(DAY_KEY), "left"), cities)
+    return days.select(*daily.columns, "position", *shown)
 
 
 def pivot_city_trend(daily: DataFrame, cities: Sequence[str] | None = None) -> DataFrame:
@@ -77,8 +91,8 @@ def pivot_city_trend(daily: DataFrame, cities: Sequence[str] | None = None) -> D
     City names make poor column names, so `temp_<n>` holds the values of the city in `city_<n>`.
     """
     if cities is None:
-        first = daily.select("city").distinct().orderBy("city").take(COMPARED_CITIES)
-        cities = [row.city for row in first]
+        cities = first_cities(daily)
+    cities = list(dict.fromkeys(cities))
     padding = [None] * (COMPARED_CITIES - len(cities))
     slots = {n: F.lit(city).cast("string") for n, city in enumerate([*cities, *padding], start=1)}
     names = [city.alias(f"city_{n}") for n, city in slots.items()]
@@ -136,12 +150,12 @@ def with_error_band(predictions: DataFrame) -> DataFrame:
     return measured.withColumn("error_band", bands.error_band(F.col("abs_error")))
 
 
-def prediction_series(predictions: DataFrame, city: str | None = None) -> DataFrame:
-    """One city's actual and predicted temperatures by date; by default the first city by name."""
-    if city is None:
-        city = predictions.agg(F.min("city")).first()[0]
+def prediction_series(predictions: DataFrame, cities: Sequence[str] | None = None) -> DataFrame:
+    """Chosen cities' actual and predicted temperatures by date; by default the first city's."""
+    if cities is None:
+        cities = first_cities(predictions, 1)
     shown = predictions.select("city", "date", "split", "target_next_temp", "predicted_temp")
-    return city_history(with_error_band(shown), city)
+    return city_history(with_error_band(shown), cities)
 
 
 def error_band_counts(predictions: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_history(spark: SparkSession, data_dir: str, city: str = HOME_CITY) -> DataFrame:
     """One city's whole daily history in date order."""
-    return dashboard.city_history(Inputs(spark, data_dir).daily_history, city)
+    return dashboard.city_history(Inputs(spark, data_dir).daily_history, [city])
 
 
 def pivot_city_trend(

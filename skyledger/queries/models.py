@@ -1,15 +1,23 @@
 """Single models of next-day temperature, and the reports made from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.models import backtest, clusters, evaluation, linear, outlook, trees
 from skyledger.models.forecaster import Forecaster
-from skyledger.models.preparation import CITY_CODE, TrainingSet
+from skyledger.models.preparation import CITY_CODE, TrainingSet, prepare_training_set
 from skyledger.models.splits import split_by_distinct_dates, split_by_row_quantile
 from skyledger.models.stages import PREDICTION
 from skyledger.operators import dashboard
+from skyledger.operators.daily import daily_summary
 from skyledger.operators.features import build_features
+from skyledger.plans.aggregate import fold_into_history, refresh_gold
+from skyledger.plans.clean import merge_records
+from skyledger.queries.dashboard import HOME_CITY
 from skyledger.queries.model_inputs import training_set
+from skyledger.runtime import materialize
 from skyledger.schemas import TARGET
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.warehouse import Warehouse
@@ -86,16 +94,43 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store actual against predicted for every labelled day, scored by a saved ridge model."""
     training = training_set(spark, data_dir, split_by_distinct_dates)
-    warehouse = Warehouse.scratch(spark)
-    scored = saved_ridge_model(training, warehouse).predict(training.rows.drop(CITY_CODE))
-    warehouse.full_predictions.overwrite(evaluation.full_predictions(scored))
-    return warehouse.full_predictions.read()
+    return _store_predictions(training, Warehouse.scratch(spark))
+
+
+def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a saved ridge model's error holds on the days that arrived after its training."""
+    data = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, silver=data.silver_readings, daily=data.daily_history)
+    model = saved_ridge_model(training_set(spark, data_dir, split_by_distinct_dates), warehouse)
+    merge_records(data.bronze_readings, warehouse)
+    updated = refresh_gold(warehouse.silver.read(), warehouse)
+    last_known = data.daily_history.agg(F.max("date")).scalar()
+    cases = materialize(evaluation.verifiable_rows(build_features(updated), after=last_known))
+    return evaluation.errors_by_forecast_date(model.predict(cases))
+
+
+def stored_city_views(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] | None = None
+) -> DataFrame:
+    """Store the history and ridge predictions of all cities, then serve chosen cities from them.
+
+    By default these are the first five by name and the home city.
+    """
+    data = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, daily=data.daily_history)
+    fold_into_history(daily_summary(data.silver_readings), warehouse)
+    daily = warehouse.daily.read()
+    training = prepare_training_set(build_features(daily), split_by_distinct_dates)
+    predictions = _store_predictions(training, warehouse)
+    if cities is None:
+        cities = [*dashboard.first_cities(daily), HOME_CITY]
+    return dashboard.city_details(daily, predictions, cities)
 
 
 def prediction_series(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
     """One city's actual and ridge-predicted temperatures by date, with each day's error band."""
     predictions = evaluation.full_predictions(_ridge_scores(spark, data_dir))
-    return dashboard.prediction_series(predictions, city)
+    return dashboard.prediction_series(predictions, None if city is None else [city])
 
 
 def error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +152,12 @@ def saved_ridge_model(training: TrainingSet, warehouse: Warehouse) -> Forecaster
     return Forecaster.load(folder)
 
 
+def _store_predictions(training: TrainingSet, warehouse: Warehouse) -> DataFrame:
+    scored = saved_ridge_model(training, warehouse).predict(training.rows.drop(CITY_CODE))
+    warehouse.full_predictions.overwrite(evaluation.full_predictions(scored))
+    return warehouse.full_predictions.read()
+
+
 def _ridge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = training_set(spark, data_dir, split_by_distinct_dates)
     return linear.ridge_regression(training).predict(training.rows)

@@ -33,6 +33,10 @@ def test_a_refresh_fills_every_view(spark, tmp_path, run):
     assert str(date(13)) in shown["forecast"]
     assert str(date(19)) in shown["week"]
     assert "loaded" in shown["landing"]
+    for view in cli.CITY_VIEWS:
+        assert str(date(3)) in run("show", view, "--city", "Alder", "--city", "L'Isle")
+        assert str(date(3)) not in run("show", view, "--city", "alder")
+    assert "Alder" not in run("show", "current", "--city", "Birch")
     assert "|  12|" in run("sql", "SELECT sum(sample_count) AS days FROM gold_weather_daily")
 
 
