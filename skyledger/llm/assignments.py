@@ -1,8 +1,8 @@
 """Reading name-literal pairs out of source code and configuration, whatever the language.
 
 Understood are `name = value`, `name: value`, `name := value` and `name => value`, with quoted,
-subscripted or type-annotated names; `--name value` options; and `<name>value</name>` elements.
-A value is a quoted string, a bare word, an earlier constant (`NAME`, `$NAME`, `${NAME}`, also inside
+subscripted or type-annotated names; `--name value` options; and `<name>value</name>` elements. A
+value is a quoted string, a bare word, an earlier constant (`NAME`, `$NAME`, `${NAME}`, also inside
 a string) or a sum of these. Constants are propagated, so a literal is paired with every name that
 it reaches.
 """
@@ -25,7 +25,8 @@ _TARGET = re.compile(
 _TERM = re.compile(
     r"""
     [ \t]*+
-    (?: [rbfu]{0,2} (?P<quote>"{3}|'{3}|["'`]) (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+    (?: [rbfu]{0,2} (?P<quote>"{3}|'{3}|["'`])
+        (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
       | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;<>()\[\]{}])++) (?![(\[]) )
     (?P<plus>[ \t]*+\+)?
     """,

@@ -32,12 +32,12 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
         centres = materialize(stars.groupBy("node").agg(*bounds))
         if centres.where("component != rival").isEmpty():
             return centres.drop("rival")
-        moved = join_dimension(stars, centres.select(F.col("node").alias("other"), "component"), "other")
+        moved = join_dimension(stars, centres.selectExpr("node AS other", "component"), "other")
         shares = moved.select("node", F.col("component").alias("other")).repartition(tasks, "node")
 
 
 def _stars(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Link each node of this task's links, centres included, to the smallest node that it reaches."""
+    """Link each node of a task's links, centres included, to the smallest node that it reaches."""
     ends = [np.column_stack([batch["node"], batch["other"]]) for batch in batches]
     if not ends:
         return

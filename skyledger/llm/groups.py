@@ -46,7 +46,9 @@ def join_groups(
     return sliced.join(copies, [key, "_slice"], how).drop("_slice")
 
 
-def with_group_figures(rows: DataFrame, key: str, sample: DataFrame, **figures: Column) -> DataFrame:
+def with_group_figures(
+    rows: DataFrame, key: str, sample: DataFrame, **figures: Column
+) -> DataFrame:
     """Add the aggregates `figures` of each row's group, in one shuffle where a join needs two.
 
     Ordinary groups meet in a window. The rows of crowded groups are not moved at all, and get their

@@ -1,8 +1,8 @@
 """One shard's hierarchical navigable small-world graph (Malkov and Yashunin, 2016).
 
-Nodes arrive in random order, so each layer is simply the first 1/degree of the layer below, and node
-0 is the entry point. A layer is a table of neighbour numbers, padded with -1. Insertions and searches
-advance a whole batch of vectors by one hop at a time. Nearness is the inner product.
+Nodes arrive in random order, so each layer is simply the first 1/degree of the layer below, and
+node 0 is the entry point. A layer is a table of neighbour numbers, padded with -1. Insertions and
+searches advance a whole batch of vectors by one hop at a time. Nearness is the inner product.
 """
 
 from itertools import pairwise
@@ -19,7 +19,7 @@ _VACANT = np.iinfo(np.int64).max
 
 
 class Graph:
-    """The layers over `vectors`, as views of the flat array `neighbours`; empty if none is given."""
+    """The layers over `vectors`, as views of the flat array `neighbours`, by default empty."""
 
     def __init__(self, vectors: np.ndarray, degree: int, neighbours: np.ndarray | None = None):
         self.vectors = (vectors / np.abs(vectors).max()).astype(np.float32)
@@ -80,7 +80,7 @@ class Graph:
         return beams
 
     def _connect(self, layer: np.ndarray, new: np.ndarray, found: np.ndarray) -> None:
-        """Link new nodes to the best of what they found, and link those back, pruning full lists."""
+        """Link new nodes to the best that they found, and those back, pruning full lists."""
         among_new = _entries(self.vectors[new] @ self.vectors[new].T, new)
         among_new[new[:, None] <= new] = _VACANT
         candidates = _nodes(np.sort(np.hstack([found, among_new]))[:, : found.shape[1]])
@@ -100,7 +100,7 @@ class Graph:
         layer[owners[overfull]] = self._diverse(owners[overfull], lists[overfull], width)
 
     def _diverse(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Choose `count` candidates per owner, first those nearer to it than to any chosen before."""
+        """Choose `count` candidates per owner, first those nearer to it than to any chosen."""
         if len(owners) > BATCH:
             halves = zip(np.array_split(owners, 2), np.array_split(candidates, 2), strict=True)
             return np.vstack([self._diverse(*half, count) for half in halves])

@@ -36,8 +36,9 @@ def learn_languages(docs: DataFrame, passages_per_language: int = 256) -> DataFr
     """The model of `docs` (text, lang): a row per language with the edges of its suffix automaton.
 
     The sample is bounded. Per language, `passages_per_language` documents are drawn by a hash of
-    their text and cut into passages of 256 characters, of which as many are drawn again. Rows without
-    a label or a letter teach nothing, and repeated passages count once. The table may be stored.
+    their text and cut into passages of 256 characters, of which as many are drawn again. Rows
+    without a label or a letter teach nothing, and repeated passages count once. The table may be
+    stored.
     """
 
     def draw(rows: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def learn_languages(docs: DataFrame, passages_per_language: int = 256) -> DataFr
 
     labelled = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("hash"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    # Each batch keeps only its own lowest hashes, so copies are merged without shuffling the corpus.
+    # Each batch keeps only its own lowest hashes, so copies are merged without shuffling the
+    # corpus.
     shortlist = labelled.mapInArrow(draw_in_task, labelled.schema).drop("hash").distinct()
     cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
     passages = draw(shortlist).select("lang", F.explode(cut).alias("text")).distinct()
@@ -63,8 +65,8 @@ def learn_languages(docs: DataFrame, passages_per_language: int = 256) -> DataFr
 def predict_language(model: DataFrame, text: Column | str = "text") -> Column:
     """A struct for each whole text: `lang_pred`, `score` and `margin`, both from 0 to 1.
 
-    The score is the share of the text that continues a phrase of the winning language; the margin is
-    the winner's relative saving in bits over the runner-up (1 without one). Ties go to the first
+    The score is the share of the text that continues a phrase of the winning language; the margin
+    is the winner's relative saving in bits over the runner-up (1 without one). Ties go to the first
     label by code point. A text that is null or has no letter is "und" with 0 for both, as is every
     text if the model is empty. The model is broadcast, after a check of its size.
     """
@@ -139,7 +141,7 @@ class _Language:
     edges: bytes
 
     def count_phrases(self, stretches: bytes) -> np.ndarray:
-        """The phrases in each stretch; `stretches` holds all first bytes, then all second ones..."""
+        """The phrases in each stretch, given all their first bytes, second bytes and so on."""
         codes, width, table = self._transition_table()
         steps = np.frombuffer(stretches.translate(codes), np.uint8).reshape(STRETCH, -1)
         state, phrases = np.zeros(steps.shape[1], np.int32), np.zeros(steps.shape[1], np.int16)
@@ -151,8 +153,8 @@ class _Language:
     def _transition_table(self) -> tuple[bytes, int, np.ndarray]:
         """A dense table, made anew for each portion so that a task holds only one at a time.
 
-        The automaton's rows come after one row per symbol, which stands for a phrase just begun with
-        that symbol. Every missing transition leads there. Entries are offsets of rows.
+        The automaton's rows come after one row per symbol, which stands for a phrase just begun
+        with that symbol. Every missing transition leads there. Entries are offsets of rows.
         """
         source, byte, target = np.frombuffer(self.edges, "<i4").reshape(-1, 3).T
         first = source == 0

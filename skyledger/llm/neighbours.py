@@ -51,18 +51,18 @@ def build_index(
 
     def build(nodes: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("digest")
-        vectors = _matrix(nodes)
+        ids, vectors = nodes["node"].to_numpy(), _matrix(nodes)
         graph = Graph(vectors, degree)
         graph.insert_all(beam)
-        arrays = {"ids": nodes["node"].to_numpy(), "vectors": vectors, "neighbours": graph.neighbours}
+        arrays = {"ids": ids, "vectors": vectors, "neighbours": graph.neighbours}
         place = {name: nodes[name][:1] for name in ("dimension", "shard")}
         flat = {name: [values.tobytes()] for name, values in arrays.items()}
         return pa.table({**place, "degree": pa.array([degree], pa.int32()), **flat})
 
     rows = _usable(embeddings, "vec_id")
     rows = materialize(rows.withColumn("digest", F.unhex(F.sha2(F.to_json("vector"), 256))))
-    figures = (F.min("vec_id").alias("node"), *(F.first(c).alias(c) for c in ("vector", "dimension")))
-    nodes = summarize_groups(rows, "digest", *figures)
+    shared = (F.first(name).alias(name) for name in ("vector", "dimension"))
+    nodes = summarize_groups(rows, "digest", F.min("vec_id").alias("node"), *shared)
     repeated = nodes.where("members > 1").select("digest", "members", "node")
     copies = join_groups(rows.select("digest", "vec_id"), repeated, "digest", "vec_id")
 
@@ -129,7 +129,8 @@ def nearest_neighbours(
 def _usable(embeddings: DataFrame, id_name: str) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    rows = embeddings.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
+    non_zero = F.exists(vector, lambda x: x != 0)
+    rows = embeddings.where(F.col("vec_id").isNotNull() & finite & non_zero)
     identity = F.col("vec_id").cast("long").alias(id_name)
     return rows.select(identity, vector.alias("vector"), F.size(vector).alias("dimension"))
 

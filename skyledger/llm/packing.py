@@ -1,9 +1,9 @@
 """Packing documents into training sequences, shortest pack first (Krell et al., 2021).
 
 The packing is planned on the histogram of piece lengths, whose size depends on the sequence length
-and not on the corpus. Lengths are placed longest first, each into the emptiest packs that have room,
-and equal packs are kept as one pattern with a count. A piece then finds its sequence and offset by
-its rank among the pieces of its length.
+and not on the corpus. Lengths are placed longest first, each into the emptiest packs that have
+room, and equal packs are kept as one pattern with a count. A piece then finds its sequence and
+offset by its rank among the pieces of its length.
 """
 
 import heapq
@@ -40,7 +40,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add `sequence_id` and `offset`, both gapless from 0, to `pieces` (doc_id, start, length, ...).
+    """Add `sequence_id` and `offset`, gapless from 0, to `pieces` (doc_id, start, length, ...).
 
     Lengths must lie between 1 and `capacity`. Pieces of equal length are dealt out by a hash of
     doc_id and start, so the result does not depend on partitioning. Repeated rows are each placed,
@@ -54,10 +54,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
 
     # At most two patterns per length, each with fewer than sqrt(2 * capacity) distinct lengths.
-    places = small_frame(pieces.sparkSession, list(_places(plan_packs(histogram, capacity))), _PLACES)
+    patterns = plan_packs(histogram, capacity)
+    places = F.broadcast(small_frame(pieces.sparkSession, list(_places(patterns)), _PLACES))
     largest = max(histogram.values(), default=0)
     ranked = rank_within(rows, "length", "doc_id", "start", largest_group=largest)
-    placed = ranked.join(F.broadcast(places), "length").where("first_rank <= rank AND rank < end_rank")
+    placed = ranked.join(places, "length").where("first_rank <= rank AND rank < end_rank")
     return unfold(
         placed,
         sequence_id=F.expr("first_pack + (rank - first_rank) div per_pack"),
@@ -66,7 +67,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: sequence_id, its `ids` padded to `capacity`, and its pieces' `offsets`."""
+    """Each sequence_id with its `ids`, padded to `capacity`, and its pieces' `offsets`."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     padded = F.rpad(ids, capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))

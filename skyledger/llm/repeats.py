@@ -1,12 +1,13 @@
 """Removing every passage that occurs twice in a corpus, exactly, with suffix arrays.
 
-One suffix array of the whole corpus would move many bytes for each byte of text. Instead, windows are
-bucketed by a content-defined anchor (see `windows`), so that equal windows always share a bucket.
-Anchors that occur once are set aside by their hashes alone, and each remaining bucket gets its own
-suffix arrays (see `suffix_sort`), which decide on the bytes what is repeated.
+One suffix array of the whole corpus would move many bytes for each byte of text. Instead, windows
+are bucketed by a content-defined anchor (see `windows`), so that equal windows always share a
+bucket. Anchors that occur once are set aside by their hashes alone, and each remaining bucket gets
+its own suffix arrays (see `suffix_sort`), which decide on the bytes what is repeated.
 
 A crowded bucket is sorted in slices. What is distinct within a slice may still recur in another, so
-it goes through the same steps again with a longer anchor, until every bucket has fitted in one slice.
+it goes through the same steps again with a longer anchor, until every bucket has fitted in one
+slice.
 """
 
 from collections.abc import Iterator
@@ -29,11 +30,11 @@ _DOC = "struct<doc_id: long, checksum: long>"
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, slice_size: int = 1024) -> DataFrame:
-    """Cut from `docs` (doc_id, text) each byte within `length` UTF-8 bytes that start elsewhere too.
+    """Cut from `docs` (doc_id, text) every run of `length` UTF-8 bytes that occurs twice.
 
-    All occurrences go, those in the same text and overlapping ones included; no match crosses the end
-    of a text. Returns for each row doc_id, n_bytes, `spans` (the maximal removed runs as start and
-    exclusive end, in order) and `kept`, the remaining bytes, which may end within a character.
+    All occurrences go, those in the same text and overlapping ones included; no match crosses the
+    end of a text. Returns for each row doc_id, n_bytes, `spans` (the maximal removed runs as start
+    and exclusive end, in order) and `kept`, the remaining bytes, which may end within a character.
 
     A null text is empty, repeated rows are copies of each other, other columns are ignored, and no
     rows give no rows.
@@ -56,8 +57,9 @@ def _repeated_spans(texts: DataFrame, length: int, slice_size: int) -> DataFrame
         segments = materialize(_segments(pieces, length, anchor_length))
         sliced = _shared_segments(pieces, segments, slice_size)
         verdicts = materialize(_compare(sliced, length))
-        found.append(segments.where("echo > 0").selectExpr("doc", "origin + start", "origin + echo"))
-        found.append(verdicts.where("end > 0").selectExpr("doc", "origin + start", "origin + end"))
+        for rows, end in ((segments, "echo"), (verdicts, "end")):
+            repeated = rows.where(F.col(end) > 0)
+            found.append(repeated.selectExpr("doc", "origin + start", f"origin + {end}"))
         pieces = verdicts.where("text IS NOT NULL").select("doc", "origin", "text")
         if pieces.isEmpty():
             return _merge(reduce(DataFrame.union, found).toDF("doc", "start", "end"))
@@ -129,7 +131,7 @@ def _merge(spans: DataFrame) -> DataFrame:
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
     runs = opened.withColumn("run", F.count_if("opens").over(in_order)).groupBy("doc", "run")
-    runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    runs = runs.agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
     return runs.groupBy("doc").agg(F.array_sort(F.collect_list("span")).alias("spans"))
 
 

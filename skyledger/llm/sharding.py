@@ -41,8 +41,8 @@ def assign_shards(
     """Add `shard` (0 to `shards` - 1) and `slot` (gapless from 0 in its shard) to `docs`.
 
     Rows with equal `group` (default: equal texts) share a shard. The shards' sums of `size`
-    (default: `stored_size`) differ by about the last group placed, unless one group outweighs a fair
-    share. Slots follow a hash of `doc_id`, so a shard reads in shuffled but repeatable order.
+    (default: `stored_size`) differ by about the last group placed, unless one group outweighs a
+    fair share. Slots follow a hash of `doc_id`, so a shard reads in shuffled but repeatable order.
 
     Null is a group like any other, and a null size counts as 0. Ties go to the lowest shard.
     Repeated rows get a slot each. Input columns named `shard` or `slot` are replaced.

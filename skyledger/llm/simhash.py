@@ -1,8 +1,9 @@
 """SimHash fingerprints (Charikar, 2002) and their search by Hamming distance (Manku et al., 2007).
 
 The 64 bits are cut into radius + 3 blocks. Two fingerprints within the radius agree on at least
-three whole blocks, so there is one table for each choice of three, keyed by the fingerprint permuted
-to put those blocks first. Only fingerprints that share a key are compared, and no pair is missed.
+three whole blocks, so there is one table for each choice of three, keyed by the fingerprint
+permuted to put those blocks first. Only fingerprints that share a key are compared, and no pair is
+missed.
 """
 
 from collections.abc import Iterator
@@ -33,8 +34,9 @@ Blocks = tuple[tuple[int, int], ...]
 def simhash(text: Column | str = "text") -> Column:
     """The 64-bit fingerprint of a whole text; 0 if it is null or has no word.
 
-    Each distinct word votes with its hash. Its weight is the bit length of its count times its bytes
-    (at most 12), so the short, frequent words that all texts of a language share count for little.
+    Each distinct word votes with its hash. Its weight is the bit length of its count times its
+    bytes (at most 12), so the short, frequent words that all texts of a language share count for
+    little.
     """
 
     @F.arrow_udf("long")
@@ -66,7 +68,8 @@ def hamming_pairs(prints: DataFrame, radius: int = 3, tile_size: int = 512) -> D
             distance = np.bitwise_count((one ^ other).view(np.uint64)).astype(np.int32)
             yield pa.record_batch({"fingerprint": one, "other": other, "distance": distance})
 
-    tiles = _block_tables(summarize_groups(prints, "fingerprint").drop("members"), radius, tile_size)
+    distinct = summarize_groups(prints, "fingerprint").drop("members")
+    tiles = _block_tables(distinct, radius, tile_size)
     return tiles.mapInArrow(pairs, "fingerprint long, other long, distance int")
 
 
@@ -145,7 +148,7 @@ def _block_tables(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame
 
 
 def _matches(batches: Batches, radius: int) -> Iterator[tuple]:
-    """A batch and the row numbers of its close pairs, both ways round, in their first table only."""
+    """A batch and the row numbers of its close pairs, both ways round, in their first table."""
     masks = [sum((2**width - 1) << low for low, width in blocks) for blocks in _tables(radius)]
     for batch, tile in whole_groups(batches, "key", "tile"):
         values, table = np.asarray(batch["fingerprint"]).view(np.uint64), np.asarray(batch["table"])

@@ -21,8 +21,9 @@ def sort_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array and the common-prefix array of each group of adjacent rows.
 
-    A row of `suffixes` holds as many of a suffix's first bytes as matter. Returned are the row numbers
-    in sorted order, and for each place the bytes shared with the place before (-1 first in a group).
+    A row of `suffixes` holds as many of a suffix's first bytes as matter. Returned are the row
+    numbers in sorted order, and for each place the bytes shared with the place before (-1 first in
+    a group).
     """
     for base in count(first_base):
         comparison = _HashComparison(suffixes, base)
@@ -78,4 +79,4 @@ def _holds_on_bytes(suffixes: np.ndarray, order: np.ndarray, shared: np.ndarray)
     at = np.arange(len(place)), (earlier != later).argmax(axis=1)
     true_shared = np.where(earlier[at] == later[at], suffixes.shape[1], at[1])
     is_permutation = np.bincount(order, minlength=len(order)).all()
-    return is_permutation and (true_shared == shared[place]).all() and (earlier[at] <= later[at]).all()
+    return is_permutation and np.all((true_shared == shared[place]) & (earlier[at] <= later[at]))

@@ -24,6 +24,8 @@ _REMEMBERED_WORDS = 500_000
 _LONGEST_PLAIN_WORD = 64
 # How byte-level BPE splits a text before merging. No token spans two matches.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The two libraries may follow different Unicode versions, which agree on Latin, Greek and Cyrillic.
+_OTHER_SCRIPTS = r"[^\x00-\u04ff]"
 _PUNCTUATION = ".,"
 # Every byte with which a white space character can end in UTF-8.
 _SPACE_ENDINGS = [*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
@@ -76,7 +78,7 @@ class Encoder:
         settings = json.loads(definition)
         self._by_rank = _rank_encoding(settings)
         added = (re.escape(token["content"]) for token in settings["added_tokens"])
-        self._unusual = re.compile("|".join([r"[^\x00-ӿ]", *added]))
+        self._unusual = re.compile("|".join([_OTHER_SCRIPTS, *added]))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +118,7 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _rank_encoding(settings: dict) -> tiktoken.Encoding | None:
-    """The same tokenizer as ranked byte strings, if it is byte-level BPE with ids in merge order."""
+    """The tokenizer as ranked byte strings, if it is byte-level BPE with ids in merge order."""
     model, split = settings["model"], settings["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if (

@@ -52,8 +52,8 @@ def page_records(
     which the archive files under the same digest; its record's bytes leave it out.
 
     Null html is an empty payload, and a null url becomes "about:blank". White space and control
-    characters in a url become "%20", so that it cannot break the header. Repeated rows give repeated
-    records. A page without an id is always a response. Other columns are ignored.
+    characters in a url become "%20", so that it cannot break the header. Repeated rows give
+    repeated records. A page without an id is always a response. Other columns are ignored.
     """
     digest = _sha256(utf8("html")).alias("digest")
     rows = pages.select("page_id", "url", utf8("html").alias("payload"), digest)

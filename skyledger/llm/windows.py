@@ -81,9 +81,10 @@ def repeated_windows(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where each segment's windows that recur in its group start and end; (0, 0) if none does.
 
-    Only two suffixes per segment are sorted: the one from its anchor on, and the reversed text before
-    it. Two windows with the anchor at the same offset are equal if they lie in one run of both arrays.
-    A segment's windows all overlap at the anchor, so those that recur form a single span.
+    Only two suffixes per segment are sorted: the one from its anchor on, and the reversed text
+    before it. Two windows with the anchor at the same offset are equal if they lie in one run of
+    both arrays. A segment's windows all overlap at the anchor, so those that recur form a single
+    span.
     """
     data, bounds = flat_bytes(segments)
     views = sliding_window_view(np.pad(data, length), length)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.runtime import small_frame
 
-ODD_TEXTS = [None, "", " \t\n", "x", "ÉTÉ été", "日本語のテキスト 🙂", "a\x00b", "one\x0btwo\x0cthree\xa0four"]
+ODD_TEXTS = [None, "", " \t\n", "x", "ÉTÉ été", "日本語のテキスト 🙂", "a\x00b", "a\x0bb\x0cc\xa0d"]
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     *("carried", "members", "rank", "count", "key", "digest", "node", "component", "kept", "hash"),

@@ -13,7 +13,7 @@ SCHEMA = "text string, lang string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(300, at, letters), lang) for lang, letters in ALPHABETS.items() for at in range(9)]
+    rows = [(prose(300, at, ALPHABETS[lang]), lang) for lang in ALPHABETS for at in range(9)]
     rows += [rows[0]] * 300 + [(None, "aa"), ("123", "digits"), ("unlabelled", None), ("q", "tiny")]
     return language.learn_languages(frame(spark, rows, SCHEMA), passages_per_language=40)
 
@@ -38,7 +38,7 @@ def test_the_automaton_accepts_exactly_the_substrings(text, wanted):
 def test_scores_equal_a_parse_by_plain_search(spark):
     known = {lang: prose(30, 1, letters) for lang, letters in ALPHABETS.items()}
     model = language.learn_languages(frame(spark, [(t, lang) for lang, t in known.items()], SCHEMA))
-    texts = [prose(words, words, letters) for letters in ALPHABETS.values() for words in (1, 9, 400)]
+    texts = [prose(size, size, letters) for letters in ALPHABETS.values() for size in (1, 9, 400)]
     rows = by_id(language.identify_languages(texts_frame(spark, texts), model))
     known = {lang: language.normalize(text) for lang, text in known.items()}
     for at, text in enumerate(map(language.normalize, texts)):

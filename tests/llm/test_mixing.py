@@ -35,7 +35,8 @@ def test_targets_follow_the_weights_up_to_each_ceiling(spark, medium_data, docum
     for doc in documents:
         row, source = rows[doc["doc_id"]], doc["source"]
         rate = targets[source] / sizes[source]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert row["taken"] in (row["size"] * math.floor(rate), row["size"] * math.ceil(rate))
 
 

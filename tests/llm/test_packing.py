@@ -15,7 +15,7 @@ from skyledger.llm import packing, queries
 from skyledger.llm.tokens import Encoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, frame, prose, texts_frame
 
-FRAGMENTS = [*" .,\n\t\xa0\x85\x1c 　'1éÀя語🙂", "  ", "the", "ing", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" .,\n\t\xa0\x85\x1c \u3000'1éÀя語🙂", "  ", "the", "ing", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +75,8 @@ def test_documents_fill_their_sequences(spark, medium_data, documents, ids_of):
 def test_sequences_hold_every_id_of_odd_and_repeated_rows(spark, tokenizer_file, ids_of):
     rows = [*enumerate([*ODD_TEXTS, prose(30_000, 1), "z" * 50_000]), (None, "no id")]
     rows += [(99, "again and again")] * 200
-    placed = packing.pack_documents(frame(spark, rows, "doc_id long, text string"), tokenizer_file, 64, 1)
+    docs = frame(spark, rows, "doc_id long, text string")
+    placed = packing.pack_documents(docs, tokenizer_file, capacity=64, end_id=1)
     expected, found = Counter(), defaultdict(int)
     for ids in (ids_of(text) for _, text in rows):
         expected.update(tuple(ids[at : at + 64]) for at in range(0, len(ids), 64))

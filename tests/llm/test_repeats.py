@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -44,9 +45,9 @@ def test_suffixes_are_sorted_even_when_hashes_collide(rows, first_base):
     order, shared = sort_suffixes(suffixes, np.array([group for group, _ in rows]), first_base)
     ordered = [rows[at] for at in order]
     assert ordered == sorted(rows)
-    for (group, text), (last_group, last), common in zip(ordered[1:], ordered, shared[1:], strict=False):
+    for at, ((last_group, last), (group, text)) in enumerate(pairwise(ordered), start=1):
         expected = max(n for n in range(10) if text[:n] == last[:n]) if group == last_group else -1
-        assert common == expected
+        assert shared[at] == expected
 
 
 def test_documents_lose_exactly_their_repeated_bytes(spark, medium_data, documents):
@@ -54,13 +55,15 @@ def test_documents_lose_exactly_their_repeated_bytes(spark, medium_data, documen
     expected = counting_every_window([doc["text"] for doc in documents], 400)
     for doc, (spans, kept) in zip(documents, expected, strict=True):
         size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
-        assert tuple(rows[doc["doc_id"]].values())[1:] == (size, size - len(kept), len(spans), digest)
+        _, *figures = rows[doc["doc_id"]].values()
+        assert figures == [size, size - len(kept), len(spans), digest]
 
 
 def test_boundaries_periods_and_crowded_passages(spark, no_broadcast):
     passage, line, pair = prose(120, 1), prose(30, 2), prose(200, 3)
-    texts = [*ODD_TEXTS, f"A{pair[:400]}B", f"C{pair[:400]}D", f"E{pair[500:899]}", f"{pair[500:899]}F"]
-    texts += ["q" * 400, "r" * 401, "é" * 300_000, "start " + "to and fro " * 90 + "end", *["s" * 250] * 9]
+    texts = [*ODD_TEXTS, f"A{pair[:400]}B", f"C{pair[:400]}D"]
+    texts += [f"E{pair[500:899]}", f"{pair[500:899]}F", *["s" * 250] * 9]
+    texts += ["q" * 400, "r" * 401, "é" * 300_000, "start " + "to and fro " * 90 + "end"]
     texts += [f"{prose(40, at)} {passage} {prose(40, -at)}" for at in range(10, 70)]
     texts += [f"{prose(50, at)} {line} {prose(50, at + 500)}" for at in range(100, 160)]
     texts += [with_words_changed(text, 1, 1) for text in texts[-20:]]

@@ -10,6 +10,7 @@ from skyledger.llm import queries
 from skyledger.llm.secrets import redact_secrets, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, texts_frame
 
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 LITERALS = {
     'dbPwd = "h0rse b@ttery"': ["h0rse b@ttery"],
     'x = "Zq9!kP2#vL"\ny = x\nconfig["passphrase"] = y': ["Zq9!kP2#vL"],
@@ -30,8 +31,7 @@ LITERALS = {
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -50,7 +50,8 @@ def test_literals_are_scored_by_the_names_they_reach(findings, text):
 
 def test_pattern_matches_equal_a_plain_search(spark, tmp_path, documents):
     draw = random.Random(5)
-    parts = ["token", "API_KEY", "ſecret", "=", ":", " ", '"', "AKIA", "0a1b2c3d", "Q7" * 8, "🙂", "\n"]
+    parts = ["token", "API_KEY", "ſecret", "=", ":", " ", '"']
+    parts += ["AKIA", "0a1b2c3d", "Q7" * 8, "🙂", "\n"]
     texts = [*ODD_TEXTS, *(doc["text"] for doc in documents)]
     texts += ["".join(draw.choices(parts, k=60)) for _ in range(500)]
     texts_frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
@@ -66,8 +67,9 @@ def test_pattern_matches_equal_a_plain_search(spark, tmp_path, documents):
 
 def test_long_and_awkward_texts_are_scanned_to_their_end(spark):
     chain = "".join(f"v{at + 1} = v{at}\n" for at in range(20_000))
-    fillers = ["a" * 10 + "z" * 300_000, "a=" * 100_000, "-" * 300_000, 'x="' * 100_000, "<a>" * 100_000]
-    texts = [f'v0 = "Zq9!kP2#vL"\n{chain}pwd = v20000', *(f"{f}\npwd = 'Zq9!kP2#vL'" for f in fillers)]
+    fillers = [unit * 100_000 for unit in ("zzz", "a=", "---", 'x="', "<a>")]
+    texts = [f'v0 = "Zq9!kP2#vL"\n{chain}pwd = v20000']
+    texts += [f"{filler}\npwd = 'Zq9!kP2#vL'" for filler in fillers]
     rows = by_id(scan_secrets(texts_frame(spark, texts)))
     for at, text in enumerate(texts):
         assert [text[f["start"] : f["end"]] for f in rows[at]["findings"]] == ["Zq9!kP2#vL"]
