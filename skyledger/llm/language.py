@@ -63,18 +63,18 @@ def learn_languages(docs: DataFrame, passages_per_language: int = 256) -> DataFr
 
 
 def predict_language(model: DataFrame, text: Column | str = "text") -> Column:
-    """A struct for each whole text: `lang_pred`, `score` and `margin`, both from 0 to 1.
+    """A struct for each whole text: `lang_pred`, and its `score` and `fit`, both from 0 to 1.
 
-    The score is the share of the text that continues a phrase of the winning language; the margin
-    is the winner's relative saving in bits over the runner-up (1 without one). Ties go to the first
-    label by code point. A text that is null or has no letter is "und" with 0 for both, as is every
-    text if the model is empty. The model is broadcast, after a check of its size.
+    The score is the winner's relative saving in bits over the runner-up (1 without one); the fit is
+    the share of the text that continues a phrase of the winner. Ties go to the first label by code
+    point. A text that is null or has no letter is "und" with 0 for both, as is every text if the
+    model is empty. The model is broadcast, after a check of its size.
     """
     if (model.agg(F.sum(F.octet_length("edges"))).first()[0] or 0) > _MAX_MODEL_BYTES:
         raise ValueError("the language model is too large; learn from fewer passages per language")
     automata = model.sparkSession.sparkContext.broadcast(sorted(map(tuple, model.collect())))
 
-    @F.arrow_udf("lang_pred string, score double, margin double")
+    @F.arrow_udf("lang_pred string, score double, fit double")
     def predict(texts: pa.Array) -> pa.Array:
         languages = [_Language(*row) for row in automata.value]
         parts = portions(np.asarray(pc.binary_length(texts)) + STRETCH, _BYTES_PER_PORTION)
@@ -88,12 +88,17 @@ def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
     return docs.select("doc_id", predict_language(model).alias("found")).select("doc_id", "found.*")
 
 
-def keep_known_languages(docs: DataFrame, model: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """The rows of `docs`, unchanged, whose text has letters and scores above `min_score`.
+def keep_known_languages(
+    docs: DataFrame, model: DataFrame, min_score: float = 0.1, min_fit: float = 0.3
+) -> DataFrame:
+    """The rows of `docs`, unchanged, whose text is clearly in one of the learned languages.
 
-    Prose in a learned language scores about 0.8, and text in an unseen script under 0.2.
+    Rejected are texts without a letter, those that two languages explain about equally well (a low
+    score), and those that none explains (a low fit: prose has about 0.8, an unseen script under
+    0.2).
     """
-    return docs.where(predict_language(model)["score"] > min_score)
+    found = predict_language(model)
+    return docs.where((found["score"] >= min_score) & (found["fit"] > min_fit))
 
 
 def normalize(text: str) -> bytes:
@@ -172,7 +177,7 @@ def _predict(texts: pa.Array, languages: list[_Language]) -> pa.StructArray:
     texts = [normalize(text) if any(map(str.isalpha, text)) else b"" for text in texts.to_pylist()]
     rows, sizes = np.arange(len(texts)), np.array([len(text) for text in texts])
     label = np.full(len(texts), UNDETERMINED, object)
-    score, margin = np.zeros((2, len(texts)))
+    score, fit = np.zeros((2, len(texts)))
     if languages and (known := sizes > 0).any():
         padded = b"".join(text + bytes(-len(text) % STRETCH) for text in texts)
         stretches = np.frombuffer(padded, np.uint8).reshape(-1, STRETCH).T.copy().tobytes()
@@ -182,7 +187,7 @@ def _predict(texts: pa.Array, languages: list[_Language]) -> pa.StructArray:
         bits = phrases * [[math.log2(language.size) + _LENGTH_BITS] for language in languages]
         winner, ordered = bits.argmin(axis=0), np.sort(bits, axis=0)
         label[known] = np.array([language.label for language in languages], object)[winner]
-        score[known] = 1 - (phrases[winner, np.arange(len(winner))] - 1) / sizes[known]
-        margin[known] = 1 - ordered[0] / ordered[1] if len(languages) > 1 else 1
-    columns = [pa.array(label, pa.string()), score, margin]
-    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "margin"])
+        fit[known] = 1 - (phrases[winner, np.arange(len(winner))] - 1) / sizes[known]
+        score[known] = 1 - ordered[0] / ordered[1] if len(languages) > 1 else 1
+    columns = [pa.array(label, pa.string()), score, fit]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "fit"])

@@ -118,7 +118,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language.identify_languages(docs, language.learn_languages(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "fit")
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

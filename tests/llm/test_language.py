@@ -43,9 +43,11 @@ def test_scores_equal_a_parse_by_plain_search(spark):
     known = {lang: language.normalize(text) for lang, text in known.items()}
     for at, text in enumerate(map(language.normalize, texts)):
         phrases = {lang: phrases_by_search(text, known[lang]) for lang in known}
-        winner = min(known, key=lambda lang: phrases[lang] * (math.log2(len(known[lang])) + 8))
+        bits = {lang: phrases[lang] * (math.log2(len(known[lang])) + 8) for lang in known}
+        winner, second, _ = sorted(known, key=bits.get)
         assert rows[at]["lang_pred"] == winner
-        assert rows[at]["score"] == pytest.approx(1 - (phrases[winner] - 1) / len(text))
+        assert rows[at]["score"] == pytest.approx(1 - bits[winner] / bits[second])
+        assert rows[at]["fit"] == pytest.approx(1 - (phrases[winner] - 1) / len(text))
 
 
 def test_held_out_documents_are_identified(spark, medium_data, documents):
@@ -60,16 +62,18 @@ def test_odd_texts_have_defined_results_and_the_whole_text_counts(spark, model):
     texts = [None, "", "12 + 3 🙂", prose(20, 77, ALPHABETS["ru"]).upper(), mostly_bb]
     rows = by_id(language.identify_languages(texts_frame(spark, texts), model))
     assert [rows[at]["lang_pred"] for at in range(5)] == ["und", "und", "und", "ru", "bb"]
-    assert all(0 <= row["score"] <= 1 and 0 <= row["margin"] <= 1 for row in rows.values())
+    assert all(0 <= row["score"] <= 1 and 0 <= row["fit"] <= 1 for row in rows.values())
     assert sorted(row.lang for row in model.collect()) == ["aa", "bb", "ru", "tiny"]
     assert all(row.size <= 40 * 2 * 257 for row in model.collect())
 
 
-def test_the_filter_drops_only_texts_in_no_known_language(spark, model):
+def test_the_filter_drops_only_texts_not_clearly_in_one_language(spark, model):
     texts = [prose(50, 99, ALPHABETS["aa"]), None, "?!", "日本語のテキストです" * 5]
+    texts.append(f"{prose(200, 98, ALPHABETS['aa'])} {prose(200, 97, ALPHABETS['bb'])}")
     docs = texts_frame(spark, texts)
     kept = language.keep_known_languages(docs.union(docs), model)
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [0, 0]
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("predict(") <= 2
 
 
 def test_without_labels_every_text_is_undetermined(spark, model):
