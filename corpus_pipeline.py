@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. Its result is
-stored as Parquet and read again, so a lost executor costs at most a part of one stage. All stages but
-the last return the columns of `documents`.
+stored as Parquet and read again, so a lost executor costs at most a part of one stage. All stages
+but the last return the columns of `documents`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from skyledger.runtime import materialize, scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop texts that have no letter or resemble none of them."""
+    """Learn the labelled languages, and drop the texts that are not clearly in one of them."""
     return language.keep_known_languages(docs, language.learn_languages(docs))
 
 
