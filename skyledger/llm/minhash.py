@@ -23,11 +23,12 @@ from skyledger.llm.arrays import Batches, text_portions, whole_groups
 from skyledger.llm.components import connected_components
 from skyledger.llm.frames import or_empty, staged, utf8
 from skyledger.llm.groups import deal_tiles, join_groups, summarize_groups, with_group_figures
-from skyledger.llm.shingles import SKETCHES, possible_pairs, shingle_set, sketch
+from skyledger.llm.shingles import SKETCHES, meet_first, possible_pairs, shingle_set, sketch
 from skyledger.runtime import materialize
 
 # Crowded buckets are spotted in this share of the sets. That affects where rows go, not the result.
 _SAMPLED_ONE_IN = 64
+_FIRST_PARTNERS = 64
 
 
 @dataclass(frozen=True)
@@ -101,12 +102,12 @@ def _link(docs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     involved = with_first.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     texts = docs.select(F.col("doc_id").alias("node"), utf8("text").alias("text"))
     texts = materialize(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]))
-    links = _confirm(with_first, texts, rule)
+    links = _confirm(_screen(with_first, sets, rule), texts, rule)
     components = connected_components(links)
 
     # A round proposes only a set's closest partners, since one link settles a whole component. The
     # allowance grows until a round has passed over nobody, so no candidate is ever lost.
-    entries, partners = entries.where("members > 2").select("key", "node"), 8
+    entries, partners = entries.where("members > 2").select("key", "node"), _FIRST_PARTNERS
     while not (proposed := _propose(entries, sets, components, rule, partners)).isEmpty():
         if not (confirmed := _confirm(proposed, texts, rule)).isEmpty():
             links = components.toDF("node", "other").union(confirmed)
@@ -121,7 +122,7 @@ def _table_entries(sets: DataFrame) -> DataFrame:
     """Each set's `node` with its `key` in every table: two half keys side by side."""
     halves = sets.select("node", "half_keys", F.posexplode("half_keys").alias("place", "high"))
     later = F.explode(F.slice("half_keys", F.col("place") + 2, F.size("half_keys"))).alias("low")
-    return halves.select("node", "high", later).selectExpr("node", "(bigint(high) << 32) ^ low AS key")
+    return halves.select("*", later).selectExpr("node", "(bigint(high) << 32) ^ low AS key")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -129,19 +130,44 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def _tiles(entries: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    sketched = entries.join(sets.select("node", "n_shingles", "half_keys", "bitmap"), "node")
+    return deal_tiles(sketched, "key", "node", rule.tile_size)
+
+
+def _screen(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """Those of `pairs` (node, other) that their bitmaps do not rule out, so fewer texts move."""
+
+    def passing(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch, tile in whole_groups(batches, "key", "tile"):
+            node = np.asarray(batch["node"])
+            for probe, target, _ in possible_pairs(batch, tile, rule.ratio):
+                yield pa.record_batch({"node": node[target], "other": node[probe]})
+
+    spokes = pairs.select("node", F.col("other").alias("key"))
+    hubs = summarize_groups(spokes, "key")
+    stars = join_groups(spokes, hubs, "key", "node")
+    stars = stars.unionByName(hubs.withColumn("node", F.col("key")))
+    stars = stars.selectExpr("*", "node AS component", "node = key AS is_probe", "1 AS probes")
+    return materialize(_tiles(stars, sets, rule).mapInArrow(passing, "node long, other long"))
+
+
 def _propose(
     entries: DataFrame, sets: DataFrame, components: DataFrame, rule: Resemblance, partners: int
 ) -> DataFrame:
     """Pairs (node, other, has_more) that share a bucket but no component, and may be similar.
 
     Only members outside a bucket's largest component probe it, so a large group of near copies that
-    is already joined is not compared with itself.
+    is already joined is not compared with itself. A pair is proposed only in its first table.
     """
 
     def closest(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch, tile in whole_groups(batches, "key", "tile"):
-            node = np.asarray(batch["node"])
-            for probe, target, apart in possible_pairs(batch, tile, rule.ratio):
+            node, in_main = np.asarray(batch["node"]), np.asarray(batch["in_main"])
+            for found in possible_pairs(batch, tile, rule.ratio):
+                probe, target, _ = found
+                once = in_main[target] | (node[target] < node[probe])
+                probe, target, apart = np.array(found)[:, once & meet_first(batch, probe, target)]
                 order = np.lexsort((node[target], apart, probe))
                 place = np.arange(len(probe)) - np.searchsorted(probe, probe)
                 chosen, is_extra = order[place <= partners], place[place <= partners] == partners
@@ -158,11 +184,9 @@ def _propose(
         "key", "members", "members - largest.count AS probes", "largest.component AS main"
     )
     entries = join_groups(entries, materialize(mixed.where("probes > 0")), "key", "node")
-    entries = entries.withColumn("is_probe", F.col("component") != F.col("main")).drop("main")
-    entries = entries.join(sets.select("node", "n_shingles", "bitmap"), "node")
-    tiles = deal_tiles(entries, "key", "node", rule.tile_size)
-    pairs = tiles.mapInArrow(closest, "node long, other long, has_more boolean")
-    return materialize(pairs.groupBy("node", "other").agg(F.max("has_more").alias("has_more")))
+    entries = entries.selectExpr("*", "component = main AS in_main", "NOT in_main AS is_probe")
+    layout = "node long, other long, has_more boolean"
+    return materialize(_tiles(entries, sets, rule).mapInArrow(closest, layout))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
