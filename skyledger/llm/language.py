@@ -42,23 +42,17 @@ def learn_languages(docs: DataFrame, passages_per_language: int = 256) -> DataFr
     """
 
     def draw(rows: DataFrame) -> DataFrame:
-        by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-        numbered = rows.withColumn("draw", F.row_number().over(by_hash))
-        return numbered.where(F.col("draw") <= passages_per_language).drop("draw")
-
-    def draw_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.select(["lang", "hash"]).to_pandas().drop_duplicates().sort_values("hash")
-            yield batch.take(keys.groupby("lang").head(passages_per_language).index.to_numpy())
+        number = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+        numbered = rows.distinct().withColumn("number", number)
+        return numbered.where(F.col("number") <= passages_per_language).drop("number")
 
     labelled = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("hash"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    # Each batch keeps only its own lowest hashes, so copies are merged without shuffling the
-    # corpus.
-    shortlist = labelled.mapInArrow(draw_in_task, labelled.schema).drop("hash").distinct()
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # The draw is made on the hashes alone, and each task passes on only its own lowest ones.
+    drawn = materialize(draw(usable.drop("text")))
     cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
-    passages = draw(shortlist).select("lang", F.explode(cut).alias("text")).distinct()
-    automata = draw(passages).groupBy("lang")
+    passages = labelled.join(drawn, drawn.columns).select("lang", F.explode(cut).alias("text"))
+    automata = draw(passages.withColumn("hash", F.xxhash64("text"))).groupBy("lang")
     return materialize(automata.applyInArrow(_learn, "lang string, size long, edges binary"))
 
 
