@@ -40,7 +40,7 @@ class VectorIndex:
 def build_index(
     embeddings: DataFrame, degree: int = 24, beam: int = 96, shard_size: int = 16_384
 ) -> VectorIndex:
-    """Index all of `embeddings` (vec_id, embedding), in shards of about `shard_size` vectors.
+    """Index all of `embeddings` (vec_id, embedding), in shards of up to about `shard_size`.
 
     A node links to `degree` of the `beam` nearest that its insertion finds. Rows take no part if
     their id is null, or their vector is null, empty or zero or has a null or non-finite component.
@@ -66,7 +66,7 @@ def build_index(
     repeated = nodes.where("members > 1").select("digest", "members", "node")
     copies = join_groups(rows.select("digest", "vec_id"), repeated, "digest", "vec_id")
 
-    shards = _part_count(nodes, shard_size)
+    shards = max(2, _part_count(nodes, shard_size))
     sharded = nodes.withColumn("shard", F.pmod(F.hash("digest"), F.lit(shards)))
     graphs = sharded.repartitionById(shards, "shard").groupBy("shard", "dimension")
     return VectorIndex(
