@@ -18,11 +18,11 @@ LIVE_CITIES = 9
 REPORTED_FEATURES = 15
 
 
-def filter_cities(rows: DataFrame, cities: Sequence[str] | DataFrame) -> DataFrame:
-    """The rows of the chosen cities, given as a short list or as a table with a `city` column."""
+def filter_cities(rows: DataFrame, cities: str | Sequence[str] | DataFrame) -> DataFrame:
+    """The rows of the chosen cities: one name, a short list, or a table with a `city` column."""
     if isinstance(cities, DataFrame):
         return rows.join(cities.select("city").distinct(), "city", "left_semi")
-    return rows.where(F.col("city").isin(list(cities)))
+    return rows.where(F.col("city").isin([cities] if isinstance(cities, str) else list(cities)))
 
 
 def overview_kpis(latest: DataFrame) -> DataFrame:
