@@ -6,7 +6,6 @@ language. Texts are compared as lower-case UTF-8, with ASCII digits and symbols
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

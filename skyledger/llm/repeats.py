@@ -56,11 +56,11 @@ def _repeated_spans(texts: DataFrame, length: int, slice_size: int) -> DataFrame
     for anchor_length in chain([-(-length // 4), length - length // 20], repeat(length)):
         segments = materialize(_segments(pieces, length, anchor_length))
         sliced = _shared_segments(pieces, segments, slice_size)
-        verdicts = materialize(_compare(sliced, length))
-        for rows, end in ((segments, "echo"), (verdicts, "end")):
+        compared = materialize(_compare(sliced, length))
+        for rows, end in ((segments, "echo"), (compared, "end")):
             repeated = rows.where(F.col(end) > 0)
             found.append(repeated.selectExpr("doc", "origin + start", f"origin + {end}"))
-        pieces = verdicts.where("text IS NOT NULL").select("doc", "origin", "text")
+        pieces = compared.where("text IS NOT NULL").select("doc", "origin", "text")
         if pieces.isEmpty():
             return _merge(reduce(DataFrame.union, found).toDF("doc", "start", "end"))
 
