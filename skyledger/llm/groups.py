@@ -12,6 +12,7 @@ from skyledger.runtime import is_broadcastable, materialize
 # less than one in this many of the rows.
 _CROWDED_GROUPS = 10_000
 _MIN_ROWS_PER_SLICE = 64
+_FILTER_WORDS = 2**20
 
 
 def summarize_groups(
@@ -63,6 +64,18 @@ def with_group_figures(
     return ordinary.unionByName(rows.join(F.broadcast(totals), key))
 
 
+def rows_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A semi join for bulky `rows`, most of which are then dropped before the shuffle.
+
+    A Bloom filter of fixed size is broadcast. The more keys are wanted, the more rows it lets pass.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi").join(wanted, key, "left_semi")
+
+
 def rank_within(rows: DataFrame, key: str, *member: str, largest_group: int) -> DataFrame:
     """Add `rank`, which numbers the rows of each `key` from 0 in a repeatable, shuffled order.
 

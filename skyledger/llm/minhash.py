@@ -5,9 +5,10 @@ of one table. With the defaults, 60 values make 190 tables of six values each, w
 would need 1,140. Two sets of Jaccard similarity 0.8 share no key with probability 1.3e-5, at 0.85
 with 2e-7 and at 0.9 with 3e-10. Every link is confirmed on the full sets.
 
-No bucket is expanded into all its pairs. Equal sets are merged first. A bucket's members are then
-compared with its first member, which joins most groups of near copies in linear time. What remains
-are pairs that share a bucket but not yet a component, and all of those are settled in tiles.
+No bucket is expanded into all its pairs. Equal sets are merged first. The buckets that have the
+same first member then form one star, and comparing its spokes with that hub joins most groups of
+near copies in linear time. What remains are spokes of one star that are not yet in one component,
+and all of those pairs are settled in tiles.
 """
 
 from collections.abc import Iterator
@@ -22,13 +23,18 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import Batches, text_portions, whole_groups
 from skyledger.llm.components import connected_components
 from skyledger.llm.frames import or_empty, staged, utf8
-from skyledger.llm.groups import deal_tiles, join_groups, summarize_groups, with_group_figures
-from skyledger.llm.shingles import SKETCHES, meet_first, possible_pairs, shingle_set, sketch
+from skyledger.llm.groups import (
+    deal_tiles,
+    join_groups,
+    rows_among,
+    summarize_groups,
+    with_group_figures,
+)
+from skyledger.llm.shingles import SKETCHES, possible_pairs, shingle_set, sketch
 from skyledger.runtime import materialize
 
 # Crowded buckets are spotted in this share of the sets. That affects where rows go, not the result.
 _SAMPLED_ONE_IN = 64
-_FIRST_PARTNERS = 64
 
 
 @dataclass(frozen=True)
@@ -94,21 +100,20 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 def _link(docs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """The components (node, component) of those distinct sets that have a link."""
     sample = _table_entries(sets.where(F.pmod(F.hash("node"), F.lit(_SAMPLED_ONE_IN)) == 0))
-    figures = {"members": F.count("*"), "other": F.min("node")}
-    entries = with_group_figures(_table_entries(sets), "key", sample, **figures)
-    entries = materialize(entries.where("node != other"))
-    with_first = materialize(entries.select("node", "other").distinct())
+    entries = with_group_figures(_table_entries(sets), "key", sample, hub=F.min("node"))
+    spokes = entries.where("node != hub").select("node", F.col("hub").alias("key"))
+    spokes = materialize(spokes.distinct())
 
-    involved = with_first.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    involved = materialize(spokes.selectExpr("explode(array(node, key)) AS node").distinct())
     texts = docs.select(F.col("doc_id").alias("node"), utf8("text").alias("text"))
-    texts = materialize(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]))
-    links = _confirm(_screen(with_first, sets, rule), texts, rule)
-    components = connected_components(links)
+    texts = materialize(rows_among(texts, involved, "node").dropDuplicates(["node"]))
+    bitmaps = materialize(rows_among(sets.select("node", "n_shingles", "bitmap"), involved, "node"))
+    components = connected_components(_confirm(_screen(spokes, bitmaps, rule), texts, rule))
 
     # A round proposes only a set's closest partners, since one link settles a whole component. The
     # allowance grows until a round has passed over nobody, so no candidate is ever lost.
-    entries, partners = entries.where("members > 2").select("key", "node"), _FIRST_PARTNERS
-    while not (proposed := _propose(entries, sets, components, rule, partners)).isEmpty():
+    partners = max(1, rule.tile_size // 8)
+    while not (proposed := _propose(spokes, bitmaps, components, rule, partners)).isEmpty():
         if not (confirmed := _confirm(proposed, texts, rule)).isEmpty():
             links = components.toDF("node", "other").union(confirmed)
             components = connected_components(links)
@@ -130,13 +135,12 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _tiles(entries: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
-    sketched = entries.join(sets.select("node", "n_shingles", "half_keys", "bitmap"), "node")
-    return deal_tiles(sketched, "key", "node", rule.tile_size)
+def _tiles(stars: DataFrame, bitmaps: DataFrame, rule: Resemblance) -> DataFrame:
+    return deal_tiles(stars.join(bitmaps, "node"), "key", "node", rule.tile_size)
 
 
-def _screen(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """Those of `pairs` (node, other) that their bitmaps do not rule out, so fewer texts move."""
+def _screen(spokes: DataFrame, bitmaps: DataFrame, rule: Resemblance) -> DataFrame:
+    """The pairs (node, other) of a spoke and its hub that their bitmaps do not rule out."""
 
     def passing(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch, tile in whole_groups(batches, "key", "tile"):
@@ -144,21 +148,20 @@ def _screen(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
             for probe, target, _ in possible_pairs(batch, tile, rule.ratio):
                 yield pa.record_batch({"node": node[target], "other": node[probe]})
 
-    spokes = pairs.select("node", F.col("other").alias("key"))
     hubs = summarize_groups(spokes, "key")
     stars = join_groups(spokes, hubs, "key", "node")
     stars = stars.unionByName(hubs.withColumn("node", F.col("key")))
     stars = stars.selectExpr("*", "node AS component", "node = key AS is_probe", "1 AS probes")
-    return materialize(_tiles(stars, sets, rule).mapInArrow(passing, "node long, other long"))
+    return materialize(_tiles(stars, bitmaps, rule).mapInArrow(passing, "node long, other long"))
 
 
 def _propose(
-    entries: DataFrame, sets: DataFrame, components: DataFrame, rule: Resemblance, partners: int
+    spokes: DataFrame, bitmaps: DataFrame, components: DataFrame, rule: Resemblance, partners: int
 ) -> DataFrame:
-    """Pairs (node, other, has_more) that share a bucket but no component, and may be similar.
+    """Pairs (node, other, has_more) that share a star but no component, and may be similar.
 
-    Only members outside a bucket's largest component probe it, so a large group of near copies that
-    is already joined is not compared with itself. A pair is proposed only in its first table.
+    Only spokes outside a star's largest component probe it, so a large group of near copies that is
+    already joined is not compared with itself.
     """
 
     def closest(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -167,7 +170,7 @@ def _propose(
             for found in possible_pairs(batch, tile, rule.ratio):
                 probe, target, _ = found
                 once = in_main[target] | (node[target] < node[probe])
-                probe, target, apart = np.array(found)[:, once & meet_first(batch, probe, target)]
+                probe, target, apart = np.array(found)[:, once]
                 order = np.lexsort((node[target], apart, probe))
                 place = np.arange(len(probe)) - np.searchsorted(probe, probe)
                 chosen, is_extra = order[place <= partners], place[place <= partners] == partners
@@ -175,7 +178,7 @@ def _propose(
                 columns = [np.maximum(*pair), np.minimum(*pair), is_extra]
                 yield pa.record_batch(columns, ["node", "other", "has_more"])
 
-    entries = _with_component(entries, components)
+    entries = _with_component(spokes, components)
     shares = entries.groupBy("key", "component").count().groupBy("key")
     shares = shares.agg(
         F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest")
@@ -186,7 +189,8 @@ def _propose(
     entries = join_groups(entries, materialize(mixed.where("probes > 0")), "key", "node")
     entries = entries.selectExpr("*", "component = main AS in_main", "NOT in_main AS is_probe")
     layout = "node long, other long, has_more boolean"
-    return materialize(_tiles(entries, sets, rule).mapInArrow(closest, layout))
+    pairs = _tiles(entries, bitmaps, rule).mapInArrow(closest, layout)
+    return materialize(pairs.groupBy("node", "other").agg(F.max("has_more").alias("has_more")))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:

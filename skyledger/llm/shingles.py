@@ -74,14 +74,6 @@ def possible_pairs(
             yield probe[keep], target[keep], apart[keep]
 
 
-def meet_first(batch: pa.RecordBatch, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether the `key` of each pair of rows is made of the first two half keys that they share."""
-    halves = np.asarray(batch["half_keys"].flatten()).reshape(len(batch), -1)
-    places = np.argsort(halves[one] != halves[other], kind="stable")[:, :2]
-    high, low = np.take_along_axis(halves[one], places, 1).astype(np.int64).T
-    return (high << 32) ^ low == np.asarray(batch["key"])[one]
-
-
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     """The set itself, made of the words and not of their hashes."""
     words = text.lower().split()
