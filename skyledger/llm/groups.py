@@ -47,21 +47,18 @@ def join_groups(
     return sliced.join(copies, [key, "_slice"], how).drop("_slice")
 
 
-def with_group_figures(
-    rows: DataFrame, key: str, sample: DataFrame, **figures: Column
-) -> DataFrame:
-    """Add the aggregates `figures` of each row's group, in one shuffle where a join needs two.
+def with_leader(rows: DataFrame, key: str, member: str, sample: DataFrame) -> DataFrame:
+    """Add `leader`, one `member` of each row's group, in one pass where a join would need two.
 
-    Ordinary groups meet in a window. The rows of crowded groups are not moved at all, and get their
-    figures by broadcast. `sample`, a share of the rows, only tells which groups are which.
+    An ordinary group meets in a window and takes its smallest member. A group that is frequent in
+    `sample`, a share of the rows, is told its leader by broadcast, and its rows stay spread out.
     """
-    frequent = sample.groupBy(key).count().where(F.col("count") > 1)
-    largest = frequent.orderBy(F.desc("count"), key).limit(_CROWDED_GROUPS).select(key)
-    crowded = F.broadcast(materialize(largest))
-    totals = rows.join(crowded, key).groupBy(key).agg(*(f.alias(n) for n, f in figures.items()))
-    windowed = {name: figure.over(Window.partitionBy(key)) for name, figure in figures.items()}
-    ordinary = rows.join(crowded, key, "left_anti").withColumns(windowed)
-    return ordinary.unionByName(rows.join(F.broadcast(totals), key))
+    frequent = sample.groupBy(key).agg(F.count("*").alias("_rows"), F.min(member).alias("leader"))
+    largest = frequent.where(F.col("_rows") > 1).orderBy(F.desc("_rows"), key)
+    crowded = F.broadcast(largest.limit(_CROWDED_GROUPS).drop("_rows"))
+    group = Window.partitionBy(key, F.when(F.col("leader").isNotNull(), F.col(member)))
+    leader = F.coalesce("leader", F.min(member).over(group))
+    return rows.join(crowded, key, "left").withColumn("leader", leader)
 
 
 def rows_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -5,10 +5,10 @@ of one table. With the defaults, 60 values make 190 tables of six values each, w
 would need 1,140. Two sets of Jaccard similarity 0.8 share no key with probability 1.3e-5, at 0.85
 with 2e-7 and at 0.9 with 3e-10. Every link is confirmed on the full sets.
 
-No bucket is expanded into all its pairs. Equal sets are merged first. The buckets that have the
-same first member then form one star, and comparing its spokes with that hub joins most groups of
-near copies in linear time. What remains are spokes of one star that are not yet in one component,
-and all of those pairs are settled in tiles.
+No bucket is expanded into all its pairs. Equal sets are merged first. Each bucket then picks one of
+its members, the buckets that pick the same one form one star, and comparing its spokes with that
+hub joins most groups of near copies in linear time. What remains are spokes of one star that are
+not yet in one component, and all of those pairs are settled in tiles.
 """
 
 from collections.abc import Iterator
@@ -23,17 +23,12 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import Batches, text_portions, whole_groups
 from skyledger.llm.components import connected_components
 from skyledger.llm.frames import or_empty, staged, utf8
-from skyledger.llm.groups import (
-    deal_tiles,
-    join_groups,
-    rows_among,
-    summarize_groups,
-    with_group_figures,
-)
+from skyledger.llm.groups import deal_tiles, join_groups, rows_among, summarize_groups, with_leader
 from skyledger.llm.shingles import SKETCHES, possible_pairs, shingle_set, sketch
+from skyledger.operators.lookup import join_dimension
 from skyledger.runtime import materialize
 
-# Crowded buckets are spotted in this share of the sets. That affects where rows go, not the result.
+# Crowded buckets are spotted in this share of the sets. All sets still enter all tables.
 _SAMPLED_ONE_IN = 64
 
 
@@ -100,8 +95,8 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 def _link(docs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """The components (node, component) of those distinct sets that have a link."""
     sample = _table_entries(sets.where(F.pmod(F.hash("node"), F.lit(_SAMPLED_ONE_IN)) == 0))
-    entries = with_group_figures(_table_entries(sets), "key", sample, hub=F.min("node"))
-    spokes = entries.where("node != hub").select("node", F.col("hub").alias("key"))
+    entries = with_leader(_table_entries(sets), "key", "node", sample)
+    spokes = entries.where("node != leader").select("node", F.col("leader").alias("key"))
     spokes = materialize(spokes.distinct())
 
     involved = materialize(spokes.selectExpr("explode(array(node, key)) AS node").distinct())
@@ -114,11 +109,12 @@ def _link(docs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     # allowance grows until a round has passed over nobody, so no candidate is ever lost.
     partners = max(1, rule.tile_size // 8)
     while not (proposed := _propose(spokes, bitmaps, components, rule, partners)).isEmpty():
-        if not (confirmed := _confirm(proposed, texts, rule)).isEmpty():
-            links = components.toDF("node", "other").union(confirmed)
-            components = connected_components(links)
-        if proposed.where("has_more").isEmpty():
+        confirmed = _confirm(proposed.select("node", "other").distinct(), texts, rule)
+        if not confirmed.isEmpty():
+            components = connected_components(components.toDF("node", "other").union(confirmed))
+        if (unsettled := proposed.where("has_more").select("key")).isEmpty():
             break
+        spokes = materialize(join_dimension(spokes, unsettled.distinct(), "key"))
         partners *= 8
     return components
 
@@ -158,10 +154,10 @@ def _screen(spokes: DataFrame, bitmaps: DataFrame, rule: Resemblance) -> DataFra
 def _propose(
     spokes: DataFrame, bitmaps: DataFrame, components: DataFrame, rule: Resemblance, partners: int
 ) -> DataFrame:
-    """Pairs (node, other, has_more) that share a star but no component, and may be similar.
+    """Pairs (node, other) that share the star `key` but no component, and may be similar.
 
     Only spokes outside a star's largest component probe it, so a large group of near copies that is
-    already joined is not compared with itself.
+    already joined is not compared with itself. `has_more` tells that partners were passed over.
     """
 
     def closest(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -175,8 +171,8 @@ def _propose(
                 place = np.arange(len(probe)) - np.searchsorted(probe, probe)
                 chosen, is_extra = order[place <= partners], place[place <= partners] == partners
                 pair = node[probe[chosen]], node[target[chosen]]
-                columns = [np.maximum(*pair), np.minimum(*pair), is_extra]
-                yield pa.record_batch(columns, ["node", "other", "has_more"])
+                columns = [np.maximum(*pair), np.minimum(*pair), batch["key"].take(probe[chosen])]
+                yield pa.record_batch([*columns, is_extra], ["node", "other", "key", "has_more"])
 
     entries = _with_component(spokes, components)
     shares = entries.groupBy("key", "component").count().groupBy("key")
@@ -188,9 +184,8 @@ def _propose(
     )
     entries = join_groups(entries, materialize(mixed.where("probes > 0")), "key", "node")
     entries = entries.selectExpr("*", "component = main AS in_main", "NOT in_main AS is_probe")
-    layout = "node long, other long, has_more boolean"
-    pairs = _tiles(entries, bitmaps, rule).mapInArrow(closest, layout)
-    return materialize(pairs.groupBy("node", "other").agg(F.max("has_more").alias("has_more")))
+    layout = "node long, other long, key long, has_more boolean"
+    return materialize(_tiles(entries, bitmaps, rule).mapInArrow(closest, layout))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
