@@ -157,15 +157,18 @@ def _propose(
     """Pairs (node, other) that share the star `key` but no component, and may be similar.
 
     Only spokes outside a star's largest component probe it, so a large group of near copies that is
-    already joined is not compared with itself. `has_more` tells that partners were passed over.
+    already joined is not compared with itself. A pair is proposed only in the first star that it
+    shares. `has_more` tells that partners were passed over.
     """
 
     def closest(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch, tile in whole_groups(batches, "key", "tile"):
             node, in_main = np.asarray(batch["node"]), np.asarray(batch["in_main"])
+            star, hubs = batch["key"].to_pylist(), list(map(set, batch["hubs"].to_pylist()))
             for found in possible_pairs(batch, tile, rule.ratio):
                 probe, target, _ = found
-                once = in_main[target] | (node[target] < node[probe])
+                first = (min(hubs[a] & hubs[b]) == star[a] for a, b, _ in zip(*found, strict=True))
+                once = np.fromiter(first, bool) & (in_main[target] | (node[target] < node[probe]))
                 probe, target, apart = np.array(found)[:, once]
                 order = np.lexsort((node[target], apart, probe))
                 place = np.arange(len(probe)) - np.searchsorted(probe, probe)
@@ -184,6 +187,7 @@ def _propose(
     )
     entries = join_groups(entries, materialize(mixed.where("probes > 0")), "key", "node")
     entries = entries.selectExpr("*", "component = main AS in_main", "NOT in_main AS is_probe")
+    bitmaps = bitmaps.join(spokes.groupBy("node").agg(F.collect_list("key").alias("hubs")), "node")
     layout = "node long, other long, key long, has_more boolean"
     return materialize(_tiles(entries, bitmaps, rule).mapInArrow(closest, layout))
 
