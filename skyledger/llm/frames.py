@@ -11,6 +11,7 @@ from skyledger.sources.location import Location
 
 CARRIED = "carried"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Below this size a Parquet table is often a single row group, which only one task can read.
 _SMALL_TABLE_BYTES = 16 * 2**20
@@ -25,6 +26,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < _SMALL_TABLE_BYTES else rows
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time instead of 64, unless the session has its own setting.
+
+    Both the JVM and the workers keep the buffers of their largest batch, outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -65,6 +75,7 @@ def staged[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     @wraps(operator)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         spark = rows.sparkSession
+        use_small_batches(spark)
         folder, cleanup = scratch_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:

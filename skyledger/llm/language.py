@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import portions
-from skyledger.llm.frames import or_empty
+from skyledger.llm.frames import or_empty, use_small_batches
 from skyledger.runtime import materialize
 
 UNDETERMINED = "und"
@@ -65,6 +65,7 @@ def predict_language(model: DataFrame, text: Column | str = "text") -> Column:
     """
     if (model.agg(F.sum(F.octet_length("edges"))).first()[0] or 0) > _MAX_MODEL_BYTES:
         raise ValueError("the language model is too large; learn from fewer passages per language")
+    use_small_batches(model.sparkSession)
     automata = model.sparkSession.sparkContext.broadcast(sorted(map(tuple, model.collect())))
 
     @F.arrow_udf("lang_pred string, score double, fit double")

@@ -5,6 +5,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.arrays import Batches, cut_bytes, flat_bytes, offsets_of, ranges, text_portions
-from skyledger.llm.frames import utf8
+from skyledger.llm.frames import use_small_batches, utf8
 
 ID_BYTES = 4
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 160_000
 _LONGEST_PLAIN_WORD = 64
 # How byte-level BPE splits a text before merging. No token spans two matches.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,11 +44,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     (little-endian unsigned 32-bit). A null or empty text is the end id alone, every repeated row
     gives its own pieces, and other columns are ignored. Only the submitting process reads the file.
     """
+    use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in text_portions(batches, 2 * 2**20):
+        for batch in text_portions(batches):
             encoder = encoder or Encoder(definition.value)
             ids, bounds = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -72,9 +74,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         settings = json.loads(definition)
         self._by_rank = _rank_encoding(settings)
         added = (re.escape(token["content"]) for token in settings["added_tokens"])
@@ -93,6 +93,13 @@ class Encoder:
         ids, ends = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
         return ids.view("<u4"), ends[np.searchsorted(cuts, bounds)] // ID_BYTES
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _learn(self, word: bytes) -> bytes:
         text, is_short = word.decode(errors="replace"), len(word) <= _LONGEST_PLAIN_WORD
         if self._by_rank and is_short and not self._unusual.search(text):
