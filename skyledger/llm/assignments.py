@@ -3,8 +3,9 @@
 Understood are `name = value`, `name: value`, `name := value` and `name => value`, with quoted,
 subscripted or type-annotated names; `--name value` options; and `<name>value</name>` elements. A
 value is a quoted string, a bare word, an earlier constant (`NAME`, `$NAME`, `${NAME}`, also inside
-a string) or a sum of these. Constants are propagated, so a literal is paired with every name that
-it reaches.
+a string) or a sum of these. It may span lines as a triple-quoted string, a YAML block, a continued
+sum or adjacent strings in parentheses. Constants are propagated, so a literal is paired with every
+name that it reaches.
 """
 
 import re
@@ -25,13 +26,18 @@ _TARGET = re.compile(
 _TERM = re.compile(
     r"""
     [ \t]*+
-    (?: [rbfu]{0,2} (?P<quote>"{3}|'{3}|["'`])
-        (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+    (?: [rbfu]{0,2} (?P<quote>(?P<triple>"{3}|'{3})|["'`])
+        (?P<string>(?:\\(?s:.)|(?!(?P=quote))(?(triple)[^\\]|[^\\\n]))*+) (?P=quote)
       | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;<>()\[\]{}])++) (?![(\[]) )
-    (?P<plus>[ \t]*+\+)?
     """,
     re.ASCII | re.VERBOSE,
 )
+_BEFORE_STRING = r"""\s*+(?=[rbfu]{0,2}["'])"""
+_OPENING = re.compile(rf"[ \t]*+\({_BEFORE_STRING}", re.ASCII)
+# A plus that begins a line may be the mark of a diff, so it continues a sum only with a string.
+_PLUS = re.compile(rf"[ \t]*+\+[\s\\]*+|\s*+\+{_BEFORE_STRING}", re.ASCII)
+_PLUS_OR_GAP = re.compile(rf"{_PLUS.pattern}|{_BEFORE_STRING}", re.ASCII)
+_BLOCK_HEADER = re.compile(r"[ \t]++[|>][+-]?[ \t\r]*+\n(?P<indent> ++)(?=\S)")
 # A value that is itself assigned to, as in `a = b = "x"` or after a label in `Note: "b" => "x"`.
 _CHAINED = re.compile(
     rf"""[ \t]*+ (?=(["']?){_NAME}\1 [ \t]*+ (?::=|=>|[=:]) [ \t]*+ ["'])""", re.ASCII | re.VERBOSE
@@ -57,9 +63,14 @@ class Assignment(NamedTuple):
 
 
 def parse_assignments(text: str) -> list[Assignment]:
-    """The assignments of `text` in order. A name refers to its latest assignment before the use."""
+    """The assignments of `text` in order. A name refers to its latest assignment before the use.
+
+    The lines within a long value may be a file of their own, so they are lexed too. Their values
+    end with the line, which keeps the time linear.
+    """
     assignments: list[Assignment] = []
     latest: dict[str, int] = {}
+    read_until = 0
     for line_start, line_end in _lines_with_operators(text):
         position, names = line_start, []
         while target := _TARGET.search(text, position, line_end):
@@ -67,7 +78,13 @@ def parse_assignments(text: str) -> list[Assignment]:
             names.extend(filter(None, target.groups()))
             if not _CHAINED.match(text, position, line_end):
                 assignment, names = Assignment(names, [], []), []
-                position = _read_value(text, position, line_end, assignment, latest)
+                end = line_end if position < read_until else len(text)
+                if block := _read_block(text, line_start, position, end):
+                    assignment.literals.append(block)
+                    position = block.end
+                else:
+                    position = _read_value(text, position, end, assignment, latest)
+                read_until = max(read_until, position)
                 latest.update(dict.fromkeys(assignment.names, len(assignments)))
                 assignments.append(assignment)
     return assignments
@@ -80,8 +97,19 @@ def _lines_with_operators(text: str) -> Iterator[tuple[int, int]]:
                 yield line.span()
 
 
+def _read_block(text: str, line_start: int, start: int, end: int) -> Literal | None:
+    """The YAML block announced at `start`: the next lines, if indented deeper than their key."""
+    header = _BLOCK_HEADER.match(text, start, end)
+    if not header or text.startswith(header["indent"], line_start):
+        return None
+    outdent = re.compile(rf"\r?\n(?!{header['indent']})|\Z").search(text, header.end(), end)
+    return Literal(header.end(), outdent.start(), quoted=True)
+
+
 def _read_value(text: str, start: int, end: int, into: Assignment, latest: dict[str, int]) -> int:
     """Add the terms of the value at `start` to an assignment; return where lexing goes on."""
+    opening = _OPENING.match(text, start, end)
+    start, joiner = (opening.end(), _PLUS_OR_GAP) if opening else (start, _PLUS)
     while term := _TERM.match(text, start, end):
         quoted = term["bare"] is None
         part = "string" if quoted else "bare"
@@ -92,7 +120,7 @@ def _read_value(text: str, start: int, end: int, into: Assignment, latest: dict[
             into.sources.extend(latest[name] for name in names if name in latest)
             if not _REFERENCE.fullmatch(term[part]):
                 into.literals.append(Literal(*term.span(part), quoted))
-        start = term.end()
-        if not term["plus"]:
-            break
+        if not (joined := joiner.match(text, term.end(), end)):
+            return term.end()
+        start = joined.end()
     return start

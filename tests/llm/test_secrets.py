@@ -23,6 +23,13 @@ LITERALS = {
     "Note: 'signing_key' => 'Zq9!kP2#vL'": ["Zq9!kP2#vL"],
     'Note: PWD_PROD_2 = "Zq9!kP2#vL"': ["Zq9!kP2#vL"],
     'pwd = backup = "Zq9!kP2#vL"; db_pass = "Zq9kP2vLw8="': ["Zq9!kP2#vL", "Zq9kP2vLw8="],
+    'pem = """Zq9!kP2#vL\nmN4"tR7&"""\nprivate_key = pem': ['Zq9!kP2#vL\nmN4"tR7&'],
+    "tls:\n  private_key: |-\n    Zq9!kP2\n    mN4$tR7\n  port: 443": ["Zq9!kP2\n    mN4$tR7"],
+    'pwd = (\n  "Zq9!kP2#vL"\n  "mN4$tR7&"\n)\n"Xw3@bY8%"': ["Zq9!kP2#vL", "mN4$tR7&"],
+    'pwd = "Zq9!kP2#" +\n  "mN4$tR7&"\n  + "Xw3@bY8%";': ["Zq9!kP2#", "mN4$tR7&", "Xw3@bY8%"],
+    'script = """\npwd = "Zq9!kP2#vL"\n"""': ["Zq9!kP2#vL"],
+    '+pwd = "Zq9!kP2#vL"\n+retries2 = 3': ["Zq9!kP2#vL"],
+    "  private_key: |\n  region: eu-west-17": [],
     'x = "Zq9!kP2#vL"\nx = read()\npwd = x': [],
     'greeting = "Zq9!kP2#vL"; pwd_prompt = "Type it in 1 go"; compass = "N 40 W 3"': [],
     'pwd = "changeme1"; pwd = os.getenv("PWD1"); pwd = $UNSET; if pwd == "Zq9!kP2#vL"': [],
@@ -67,7 +74,8 @@ def test_pattern_matches_equal_a_plain_search(spark, tmp_path, documents):
 
 def test_long_and_awkward_texts_are_scanned_to_their_end(spark):
     chain = "".join(f"v{at + 1} = v{at}\n" for at in range(20_000))
-    fillers = [unit * 100_000 for unit in ("zzz", "a=", "---", 'x="', "<a>")]
+    units = ("zzz", "a=", "---", 'x="', "<a>", 'x = """\n', "  a: |\n", "a=b +\n")
+    fillers = [unit * 100_000 for unit in units]
     texts = [f'v0 = "Zq9!kP2#vL"\n{chain}pwd = v20000']
     texts += [f"{filler}\npwd = 'Zq9!kP2#vL'" for filler in fillers]
     rows = by_id(scan_secrets(texts_frame(spark, texts)))
