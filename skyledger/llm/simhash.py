@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Batches, portions, tile_pairs, whole_groups
-from skyledger.llm.frames import or_empty, staged
+from skyledger.llm.frames import carry, or_empty, staged, unfold
 from skyledger.llm.groups import deal_tiles, join_groups, summarize_groups
 from skyledger.llm.words import split_words
 from skyledger.runtime import materialize
@@ -77,10 +77,10 @@ def hamming_pairs(prints: DataFrame, radius: int = 3, tile_size: int = 512) -> D
 def hamming_neighbours(prints: DataFrame, radius: int = 3, tile_size: int = 512) -> DataFrame:
     """For each row of `prints` (doc_id, fingerprint), the rows within `radius` bits of it.
 
-    Returns doc_id, n_near (how many other rows) and first_near_id (their smallest id, its own
+    Adds or replaces n_near (how many other rows) and first_near_id (their smallest id, its own
     included). The matches are counted where they are found, so the result stays one row per input
     row however large a group of near copies is. Repeated rows are each other's neighbours, a null
-    fingerprint has none, and other columns are ignored. `prints` is read twice.
+    fingerprint has none, and ids may be null. `prints` is read twice.
     """
 
     def tally(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -91,7 +91,7 @@ def hamming_neighbours(prints: DataFrame, radius: int = 3, tile_size: int = 512)
             sums = sums.aggregate([("copies", "sum"), ("first_id", "min")])
             yield from sums.rename_columns(["fingerprint", "copies", "first_id"]).to_batches()
 
-    prints = prints.select(F.col("doc_id").cast("long"), "fingerprint")
+    prints = carry(prints, doc_id=F.col("doc_id").cast("long"), fingerprint=F.col("fingerprint"))
     distinct = summarize_groups(prints, "fingerprint", F.min("doc_id").alias("first_id"))
     tiles = _block_tables(distinct.withColumnRenamed("members", "copies"), radius, tile_size)
     others = tiles.mapInArrow(tally, "fingerprint long, copies long, first_id long")
@@ -102,10 +102,10 @@ def hamming_neighbours(prints: DataFrame, radius: int = 3, tile_size: int = 512)
         F.sum("copies").alias("n_near"),
         F.min("first_id").alias("first_id"),
     )
-    return join_groups(prints, materialize(near), "fingerprint", "doc_id", how="left").select(
-        "doc_id",
-        F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.coalesce("first_id", "doc_id").alias("first_near_id"),
+    return unfold(
+        join_groups(prints, materialize(near), "fingerprint", "doc_id", how="left"),
+        n_near=F.coalesce("n_near", F.lit(0)),
+        first_near_id=F.coalesce("first_id", "doc_id"),
     )
 
 
@@ -133,9 +133,11 @@ def _tables(radius: int) -> list[Blocks]:
 
 def _block_tables(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
     """The entries of all tables that share their key with another, dealt into tiles."""
-    keys = []
-    for number, blocks in enumerate(_tables(radius)):
-        key = f"{number}L"
+    tables, keys = _tables(radius), []
+    key_bits = [sum(width for _, width in blocks) for blocks in tables]
+    for number, blocks in enumerate(tables):
+        # The table's number ends up above the widest key, so that no two tables share a key.
+        key = f"{number << (max(key_bits) - key_bits[number])}L"
         for low, width in blocks:
             key = f"(shiftleft({key}, {width}) | (shiftright(fingerprint, {low}) & {2**width - 1}))"
         keys.append(F.expr(key))

@@ -58,6 +58,14 @@ def test_neighbours_are_counted_with_their_copies(spark, values, no_broadcast):
     assert rows[len(values)]["n_near"] == 0
 
 
+def test_repeated_and_null_ids_keep_their_rows_and_columns(spark):
+    prints = frame(spark, [(1, 7), (1, 7), (1, -1), (None, 6)], SCHEMA)
+    rows = hamming_neighbours(prints)
+    assert rows.columns == [*prints.columns, "n_near", "first_near_id"]
+    found = Counter((*row[:2], *row[-2:]) for row in rows.collect())
+    assert found == {(1, 7, 2, 1): 2, (1, -1, 0, 1): 1, (None, 6, 2, 1): 1}
+
+
 def test_no_rows_give_no_rows(spark):
     prints = texts_frame(spark, []).select("doc_id", simhash().alias("fingerprint"))
     assert hamming_neighbours(prints).count() == 0
