@@ -38,12 +38,14 @@ REPEAT_BYTES = 400
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, repeats counted."""
     docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
+    # Numbered as they are stored, repeated rows stay apart when their copies are counted.
+    number = F.monotonically_increasing_id().alias("row")
+    sized = materialize(docs.select(number, "doc_id", "source", mixing.word_count().alias("size")))
     mix = mixing.mix_sources(
         sized, SOURCE_WEIGHTS, MIX_BUDGET, MAX_REPETITIONS, size=F.col("size"), keep_unused=True
     )
-    per_document = mix.groupBy("doc_id", "size", "source_size", "target")
-    return per_document.agg((F.col("size") * F.count("copy")).alias("taken"))
+    per_document = mix.groupBy("row", "doc_id", "size", "source_size", "target")
+    return per_document.agg((F.col("size") * F.count("copy")).alias("taken")).drop("row")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
