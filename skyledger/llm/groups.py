@@ -62,15 +62,22 @@ def with_leader(rows: DataFrame, key: str, member: str, sample: DataFrame) -> Da
 
 
 def rows_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """A semi join for bulky `rows`, most of which are then dropped before the shuffle.
+    """A semi join for bulky `rows`, most of which are then dropped before the shuffle."""
+    possible, _ = split_by_filter(rows, wanted, key)
+    return possible.join(wanted, key, "left_semi")
+
+
+def split_by_filter(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose `key` may be in `wanted`, and those whose key is not.
 
     A Bloom filter of fixed size is broadcast. The more keys are wanted, the more rows it lets pass.
+    Null is a key like any other, and both tables must give the key the same type.
     """
     word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi").join(wanted, key, "left_semi")
+    return tuple(rows.join(F.broadcast(words), is_set, how) for how in ("left_semi", "left_anti"))
 
 
 def rank_within(rows: DataFrame, key: str, *member: str, largest_group: int) -> DataFrame:

@@ -22,8 +22,15 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Batches, text_portions, whole_groups
 from skyledger.llm.components import connected_components
-from skyledger.llm.frames import or_empty, staged, utf8
-from skyledger.llm.groups import deal_tiles, join_groups, rows_among, summarize_groups, with_leader
+from skyledger.llm.frames import carry, or_empty, staged, unfold, utf8
+from skyledger.llm.groups import (
+    deal_tiles,
+    join_groups,
+    rows_among,
+    split_by_filter,
+    summarize_groups,
+    with_leader,
+)
 from skyledger.llm.shingles import SKETCHES, possible_pairs, shingle_set, sketch
 from skyledger.operators.lookup import join_dimension
 from skyledger.runtime import materialize
@@ -86,10 +93,15 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """The rows of `docs` that `near_duplicates` keeps, with all their columns.
 
     Of rows that repeat an id and a text, one stays. Rows without an id are not dropped otherwise.
+    Only texts whose id may be dropped or repeated are shuffled; the others stay where they lie.
     """
-    dropped = near_duplicates(docs, rule).where(~F.col("kept"))
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    ids = near_duplicates(docs, rule).groupBy("doc_id")
+    ids = ids.agg(F.count("*").alias("members"), F.bool_and("kept").alias("kept"))
+    affected = materialize(ids.where("members > 1 OR NOT kept"))
+    rows = carry(docs, doc_id=F.col("doc_id").cast("long"))
+    doubtful, clear = split_by_filter(rows, affected, "doc_id")
+    staying = unfold(doubtful.join(affected.where("NOT kept"), "doc_id", "left_anti"))
+    return unfold(clear).union(staying.dropDuplicates(["doc_id", "text"]))
 
 
 def _link(docs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:

@@ -76,5 +76,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 3, 5, 7, 8, None]
 
 
+def test_repeated_rows_without_an_id_and_narrow_ids_are_thinned_out(spark, no_broadcast):
+    texts = [prose(30, seed) for seed in range(200)]
+    rows = [*enumerate(texts), (None, "one"), (None, "other")]
+    copies = [(3, texts[3]), (None, "one"), *((200 + at, texts[at]) for at in range(50))]
+    kept = drop_near_duplicates(frame(spark, rows + copies, "doc_id int, text string"))
+    assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_no_rows_give_no_rows(spark):
-    assert near_duplicates(texts_frame(spark, [])).count() == 0
+    assert drop_near_duplicates(texts_frame(spark, [])).count() == 0
