@@ -6,6 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from skyledger.errors import MissingInputError
@@ -48,6 +49,16 @@ def test_a_cluster_predicts_the_mean_target_of_its_training_rows(spark, model_da
     assert rmse(test.prediction, test[TARGET]) < rmse(train[TARGET].mean(), test[TARGET])
 
 
+def test_a_compiled_model_finds_each_rows_nearest_centre(spark, learnable_data):
+    prepared = model_inputs.training_set(spark, learnable_data, split_by_row_quantile)
+    regressor = cluster_mean_regression(prepared)
+    (model,) = (stage for stage in regressor.stages if isinstance(stage, KMeansModel))
+    points = in_key_order(prepared.matrix(standardized=True))[NAMES].to_numpy()
+    distances = ((points[:, None] - np.array(model.clusterCenters())) ** 2).sum(axis=2)
+    clusters = in_key_order(regressor.predict(prepared.rows)).cluster
+    assert list(clusters) == list(distances.argmin(axis=1))
+
+
 @pytest.mark.parametrize("query", [models.random_forest, models.gradient_boosting])
 def test_trees_beat_naive_forecasts_on_odd_rows(spark, learnable_data, query):
     scored = in_key_order(query(spark, learnable_data))
