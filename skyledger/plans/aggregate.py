@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.errors import MissingInputError
-from skyledger.operators.cleaning import clean_readings
+from skyledger.operators.cleaning import clean_readings, unseen_readings
 from skyledger.operators.daily import (
     accumulate_daily,
     city_stats,
@@ -146,7 +146,7 @@ def update_touched_days(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     cleaned = clean_readings(records)
     stored = warehouse.silver.rows_near(cleaned)
-    new = materialize(unseen_rows(stored, cleaned, schemas.READING_KEY))
+    new = materialize(unseen_readings(stored, cleaned, schemas.READING_KEY))
     fresh = summarise_touched_days(stored.unionByName(new), new)
     revised = materialize(revise_days(warehouse.daily.rows_near(new), fresh))
     # The history goes first: a run that stops in between finds the same readings new next time.
