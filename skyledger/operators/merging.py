@@ -44,6 +44,16 @@ def unseen_rows(
     return incoming.join(known, same, "left_anti")
 
 
+def unseen_timed_rows(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], time: str = "crawled_at"
+) -> DataFrame:
+    """`unseen_rows` for keys that hold a `time`. Rows outside the stored period skip the join."""
+    first, last = (stored.agg(extreme(time)).scalar() for extreme in (F.min, F.max))
+    overlaps = F.coalesce(F.col(time).between(first, last), F.lit(False))
+    unseen = unseen_rows(stored, incoming.where(overlaps), keys)
+    return unseen.unionByName(incoming.where(~overlaps))
+
+
 def replace_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All incoming rows, and the stored rows whose key none of them has."""
     return unseen_rows(incoming, stored, keys).unionByName(incoming)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.models.splits import split_by_distinct_dates
-from skyledger.operators.merging import unseen_rows
+from skyledger.operators.merging import unseen_timed_rows
 from skyledger.queries.model_inputs import training_set
 from skyledger.queries.models import saved_ridge_model
 from skyledger.sources.inputs import Inputs
@@ -40,7 +40,7 @@ def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     warehouse = Warehouse.scratch(spark, silver=data.silver_readings)
     replay(data.bronze_readings, lambda records: jobs.stream_clean(records, warehouse))
-    return unseen_rows(data.silver_readings, warehouse.silver.read(), schemas.READING_KEY)
+    return unseen_timed_rows(data.silver_readings, warehouse.silver.read(), schemas.READING_KEY)
 
 
 def stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
