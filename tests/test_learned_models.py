@@ -49,7 +49,7 @@ def test_a_cluster_predicts_the_mean_target_of_its_training_rows(spark, model_da
     assert rmse(test.prediction, test[TARGET]) < rmse(train[TARGET].mean(), test[TARGET])
 
 
-def test_a_compiled_model_finds_each_rows_nearest_centre(spark, learnable_data):
+def test_a_compiled_model_finds_each_rows_nearest_centre(spark, learnable_data, folder):
     prepared = model_inputs.training_set(spark, learnable_data, split_by_row_quantile)
     regressor = cluster_mean_regression(prepared)
     (model,) = (stage for stage in regressor.stages if isinstance(stage, KMeansModel))
@@ -58,6 +58,10 @@ def test_a_compiled_model_finds_each_rows_nearest_centre(spark, learnable_data):
     clusters = in_key_order(regressor.predict(prepared.rows)).cluster
     assert list(clusters) == list(distances.argmin(axis=1))
 
+    Forecaster.of("KMeans", prepared, regressor).save(folder / "model")
+    again = Forecaster.load(folder / "model").predict(prepared.rows.drop(CITY_CODE))
+    assert list(in_key_order(again).cluster) == list(clusters)
+
 
 @pytest.mark.parametrize("query", [models.random_forest, models.gradient_boosting])
 def test_trees_beat_naive_forecasts_on_odd_rows(spark, learnable_data, query):
