@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from skyledger.runtime import small_frame, unique_id
+from skyledger.runtime import estimated_bytes, small_frame, unique_id
 from skyledger.sources.location import Location
 from skyledger.sources.tables import counted, distinct_dates, is_on_dates
 
@@ -24,18 +24,22 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# As text a table takes up to ten times its stored size, so larger ones are exported as .csv.gz.
+MAX_PLAIN_TABLE_BYTES = 16 * 2**20
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 def export_csv(rows: DataFrame, folder: Location) -> int:
     """Replace the export in `folder` and return its row count. An empty table writes nothing.
 
-    Each task writes its own file with its own header line.
+    Each task writes its own file with its own header line, gzipped if the table is large.
     """
     if rows.isEmpty():
         log.warning("export %s skipped: the table is empty", folder.name)
         return 0
     folder.claim()
-    rows, row_count = counted(rows)
-    rows.write.options(**CSV_DIALECT).csv(folder.path, mode="overwrite")
+    observed, row_count = counted(rows)
+    observed.write.options(**_options_for(rows)).csv(folder.path, mode="overwrite")
     log.info("export %s: %d rows", folder.name, row_count())
     return row_count()
 
@@ -49,9 +53,9 @@ def export_dates(table: DataFrame, changed: DataFrame, folder: Location) -> None
     is_dated = any(name.startswith("day=") for name in folder.child_names())
     rows = table.where(is_on_dates(distinct_dates(changed))) if is_dated else table
     folder.claim()
-    writer = rows.withColumn("day", rows["date"]).write.partitionBy("day").options(**CSV_DIALECT)
+    writer = rows.withColumn("day", rows["date"]).write.partitionBy("day")
     writer = writer.option("partitionOverwriteMode", "dynamic" if is_dated else "static")
-    writer.csv(folder.path, mode="overwrite")
+    writer.options(**_options_for(table)).csv(folder.path, mode="overwrite")
 
 
 def read_csv_export(folder: Location, schema: StructType) -> DataFrame:
@@ -61,3 +65,7 @@ def read_csv_export(folder: Location, schema: StructType) -> DataFrame:
     # Spark takes a quoted "" for null unless the null marker is some text that never occurs.
     reader = folder.spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=unique_id())
     return reader.csv(folder.path, schema, recursiveFileLookup=True)
+
+
+def _options_for(table: DataFrame) -> dict[str, str | bool]:
+    return CSV_DIALECT | (_GZIP if estimated_bytes(table) > MAX_PLAIN_TABLE_BYTES else {})

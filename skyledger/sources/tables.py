@@ -26,6 +26,8 @@ FOLDER_STREAM_OPTIONS = {
 # A task writes a file for each date that it holds; rows of more dates are gathered by date first.
 MAX_DATES_PER_TASK = 100
 
+COMPRESSION = "zstd"
+
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """`rows`, and a function that tells how many there were once an action has consumed them."""
@@ -95,7 +97,7 @@ class Table:
         combined = combine(self.rows_near(incoming), incoming)
         self.location.claim()
         self._staged.claim()
-        combined.write.mode("overwrite").parquet(self._staged.path)
+        combined.write.mode("overwrite").parquet(self._staged.path, compression=COMPRESSION)
         self._installing.touch()
         staged = self._spark.read.schema(combined.schema).parquet(self._staged.path)
         self._install(staged)
@@ -138,7 +140,8 @@ class Table:
         rows, row_count = counted(rows.hint("rebalance", "date") if by_date and gather else rows)
         if by_date:
             rows = rows.sortWithinPartitions("date", "city")
-        rows.write.options(**options).parquet(self.location.path, mode, "date" if by_date else None)
+        writer = rows.write.options(compression=COMPRESSION, **options)
+        writer.parquet(self.location.path, mode, "date" if by_date else None)
         self.location.mark_committed()
         return row_count()
 
@@ -227,7 +230,7 @@ class LogTable:
             row_count = reader.parquet(folder.path).count
         else:
             rows, row_count = counted(rows)
-            rows.write.mode("overwrite").parquet(folder.path)
+            rows.write.mode("overwrite").parquet(folder.path, compression=COMPRESSION)
         (self._receipts / load_id).touch()
         return Load(reader.parquet(folder.path), row_count())
 
